@@ -136,3 +136,221 @@ FRAUD_SIGNALS_SQL = f"""{WITH_MART}
 SELECT provider_id, claim_date, claims_count, total_billed, {A6} AS avg_billed_amount,
        {M10} AS rolling_7day_avg_billed, is_billing_spike, {R2} AS spike_ratio
 FROM mart"""
+
+# --- reports over the mart ----------------------------------------------------------------------
+
+_SIGNALS = f"""{WITH_MART},
+signals AS (
+    SELECT provider_id, claim_date, claims_count, total_billed, {A6} AS avg_billed_amount,
+           {M10} AS rolling_7day_avg_billed, is_billing_spike, {R2} AS spike_ratio
+    FROM mart
+)"""
+
+FLAGGED_PROVIDERS_SQL = f"""{_SIGNALS}
+SELECT provider_id, count(*) AS spike_days, min(claim_date) AS first_spike_date,
+       max(claim_date) AS last_spike_date, max(spike_ratio) AS max_spike_ratio
+FROM signals WHERE is_billing_spike GROUP BY provider_id"""
+
+TOP_SPIKES_SQL = f"""{_SIGNALS}
+SELECT provider_id, claim_date, avg_billed_amount, rolling_7day_avg_billed, spike_ratio
+FROM signals WHERE is_billing_spike
+ORDER BY spike_ratio DESC NULLS LAST, provider_id ASC NULLS FIRST, claim_date ASC
+LIMIT 20"""
+
+SPIKE_POINTS_SQL = f"""{_SIGNALS}
+SELECT provider_id, claim_date, spike_ratio FROM signals WHERE is_billing_spike"""
+
+PROVIDER_SERIES_SQL = f"""{_SIGNALS}
+SELECT provider_id, substr(provider_id, 1, 8) AS label,
+       list({{'claim_date': claim_date, 'avg_billed_amount': avg_billed_amount}}
+            ORDER BY claim_date) AS points
+FROM signals GROUP BY provider_id"""
+
+PERSISTENT_SPIKES_SQL = f"""{_SIGNALS},
+days AS (SELECT DISTINCT provider_id, claim_date FROM signals WHERE is_billing_spike),
+runs AS (
+    SELECT provider_id, claim_date,
+           claim_date - CAST(row_number() OVER (PARTITION BY provider_id ORDER BY claim_date) AS INTEGER) AS grp
+    FROM days
+)
+SELECT provider_id, min(claim_date) AS start_date, max(claim_date) AS end_date, count(*) AS spike_days
+FROM runs GROUP BY provider_id, grp HAVING count(*) >= 2"""
+
+SPIKE_PROCEDURE_MIX_SQL = f"""{_SIGNALS}
+SELECT s.provider_id, CAST(s.submitted_at AS DATE) AS claim_date, s.procedure_code,
+       count(*) AS claims_count, CAST(sum(s.billed_amount) AS DECIMAL(20,2)) AS total_billed
+FROM silver s
+JOIN signals g ON g.provider_id = s.provider_id AND g.claim_date = CAST(s.submitted_at AS DATE)
+WHERE g.is_billing_spike
+GROUP BY 1, 2, 3"""
+
+PROVIDER_ENRICH_SQL = f"""{WITH_FACT},
+dim AS (
+    SELECT provider_id, count(claim_id) AS total_claims,
+           CAST(sum(billed_amount) AS DECIMAL(20,2)) AS provider_total_billed,
+           min(submitted_at) AS first_claim_at, max(submitted_at) AS most_recent_claim_at
+    FROM silver GROUP BY provider_id
+)
+SELECT f.provider_id, f.claim_date, f.claims_count, f.total_billed,
+       {A6.replace('a6', 'f.a6')} AS avg_billed_amount,
+       {M10.replace('m10', 'f.m10')} AS rolling_7day_avg_billed, f.is_billing_spike,
+       d.total_claims, d.provider_total_billed, d.first_claim_at, d.most_recent_claim_at
+FROM fact f LEFT JOIN dim d ON d.provider_id = f.provider_id"""
+
+PROCEDURE_AWARE_SPIKES_SQL = f"""{WITH_SILVER},
+daily AS (
+    SELECT s.provider_id, CAST(s.submitted_at AS DATE) AS claim_date, count(*) AS claims_count,
+           CAST(sum(s.billed_amount) AS DECIMAL(20,2)) AS total_billed,
+           sum((c.low_amount + c.high_amount) / 2) AS expected_billed
+    FROM silver s JOIN procedure_catalog c ON c.procedure_code = s.procedure_code
+    WHERE s.billed_amount IS NOT NULL AND s.submitted_at IS NOT NULL
+    GROUP BY 1, 2
+),
+idx AS (SELECT *, CAST(total_billed AS DOUBLE) / expected_billed AS mix_index FROM daily),
+based AS (
+    SELECT *, avg(mix_index) OVER (PARTITION BY provider_id ORDER BY claim_date
+                                   ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS mix_baseline
+    FROM idx
+)
+SELECT provider_id, claim_date, claims_count, total_billed, expected_billed, mix_index, mix_baseline,
+       coalesce(mix_baseline > 0 AND mix_index > 3 * mix_baseline, false) AS is_mix_spike
+FROM based"""
+
+# --- duplicate audits ---------------------------------------------------------------------------
+
+DUPLICATE_CLAIMS_SQL = """
+SELECT claim_id, count(*) AS occurrence_count FROM claim_events GROUP BY claim_id HAVING count(*) > 1"""
+
+DUPLICATE_CLAIM_COUNT_SQL = f"SELECT count(*) AS duplicated_keys FROM ({DUPLICATE_CLAIMS_SQL})"
+
+TOP_DUPLICATE_CLAIMS_SQL = f"""SELECT * FROM ({DUPLICATE_CLAIMS_SQL})
+ORDER BY occurrence_count DESC, claim_id ASC NULLS FIRST LIMIT 10"""
+
+LAYER_RECONCILIATION_SQL = f"""{WITH_SILVER}
+SELECT (SELECT count(*) FROM claim_events) AS bronze_rows,
+       (SELECT count(DISTINCT claim_id) FROM claim_events) AS distinct_claim_ids,
+       (SELECT count(*) FROM ({DUPLICATE_CLAIMS_SQL})) AS duplicated_keys,
+       (SELECT count(*) FROM silver) AS silver_rows"""
+
+# --- generic checks -----------------------------------------------------------------------------
+
+CHECK_NOT_NULL_SQL = f"{WITH_FACT}\nSELECT {FACT_SELECT} FROM fact WHERE claim_date IS NULL"
+
+CHECK_UNIQUE_SQL = """
+SELECT claim_id, count(*) AS occurrences FROM claim_events WHERE claim_id IS NOT NULL
+GROUP BY claim_id HAVING count(*) > 1"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""{WITH_SILVER}
+SELECT * FROM silver
+WHERE procedure_code IS NOT NULL
+  AND procedure_code NOT IN (SELECT procedure_code FROM procedure_catalog)"""
+
+CHECK_ACCEPTED_RANGE_SQL = "SELECT * FROM claim_events WHERE billed_amount < 0"
+
+CHECK_RELATIONSHIPS_SQL = """
+SELECT claim_id, version, billed_amount, timezone('UTC', committed_at) AS committed_at
+FROM claim_corrections c
+WHERE claim_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM claim_events e WHERE e.claim_id = c.claim_id)"""
+
+QUALITY_REPORT_SQL = f"""{_SIGNALS},
+dim AS (SELECT provider_id, CAST(sum(billed_amount) AS DECIMAL(20,2)) AS total_billed
+        FROM silver GROUP BY provider_id),
+counts AS (
+    SELECT 'dim_providers' AS table_name, 'unique' AS check_name, 'provider_id' AS column_name,
+           (SELECT count(*) FROM (SELECT provider_id FROM dim WHERE provider_id IS NOT NULL
+                                  GROUP BY 1 HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'dim_providers', 'not_null', 'provider_id',
+           (SELECT count(*) FROM dim WHERE provider_id IS NULL)
+    UNION ALL SELECT 'dim_providers', 'accepted_range', 'total_billed',
+           (SELECT count(*) FROM dim WHERE total_billed < 0)
+    UNION ALL SELECT 'fct_provider_daily_billing', 'not_null', 'provider_id',
+           (SELECT count(*) FROM fact WHERE provider_id IS NULL)
+    UNION ALL SELECT 'fct_provider_daily_billing', 'relationships', 'provider_id',
+           (SELECT count(*) FROM fact f WHERE provider_id IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM dim d WHERE d.provider_id = f.provider_id))
+    UNION ALL SELECT 'fct_provider_daily_billing', 'not_null', 'claim_date',
+           (SELECT count(*) FROM fact WHERE claim_date IS NULL)
+    UNION ALL SELECT 'fct_provider_daily_billing', 'accepted_values', 'is_billing_spike',
+           (SELECT count(*) FROM fact WHERE is_billing_spike IS NOT NULL
+              AND is_billing_spike NOT IN (true, false))
+    UNION ALL SELECT 'mart_fraud_signals', 'not_null', 'provider_id',
+           (SELECT count(*) FROM signals WHERE provider_id IS NULL)
+    UNION ALL SELECT 'mart_fraud_signals', 'not_null', 'claim_date',
+           (SELECT count(*) FROM signals WHERE claim_date IS NULL)
+    UNION ALL SELECT 'mart_fraud_signals', 'accepted_values', 'is_billing_spike',
+           (SELECT count(*) FROM signals WHERE is_billing_spike IS NOT NULL
+              AND is_billing_spike NOT IN (true, false))
+    UNION ALL SELECT 'mart_fraud_signals', 'accepted_range', 'spike_ratio',
+           (SELECT count(*) FROM signals WHERE spike_ratio IS NOT NULL AND spike_ratio < 0)
+)
+SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts"""
+
+SOURCE_FRESHNESS_SQL = f"""{WITH_MART},
+newest AS (
+    SELECT 'bronze.claims_submitted' AS source,
+           (SELECT max({_utc('submitted_at')}) FROM claim_events) AS newest_at, 24 AS warn_h, 48 AS error_h
+    UNION ALL
+    SELECT 'serving.fct_provider_daily_billing',
+           (SELECT CAST(max(claim_date) AS TIMESTAMP) FROM mart), 48, 96
+),
+aged AS (
+    SELECT source, newest_at,
+           (epoch_us(TIMESTAMP '2026-10-08 00:00:00') - epoch_us(newest_at)) / 3600000000.0 AS age_hours,
+           warn_h, error_h
+    FROM newest
+)
+SELECT source, newest_at, CAST(age_hours AS DOUBLE) AS age_hours,
+       CASE WHEN age_hours IS NULL THEN 'error' WHEN age_hours <= warn_h THEN 'pass'
+            WHEN age_hours <= error_h THEN 'warn' ELSE 'error' END AS status
+FROM aged"""
+
+# --- scoring the rule ---------------------------------------------------------------------------
+
+_TRUTH = "SELECT * FROM silver WHERE billed_amount > (SELECT max(high_amount) FROM procedure_catalog)"
+
+FRAUD_GROUND_TRUTH_SQL = f"{WITH_SILVER}\n{_TRUTH}"
+
+PROCEDURE_CEILING_BREACHES_SQL = f"""{WITH_SILVER}
+SELECT s.claim_id, s.provider_id, s.procedure_code, s.billed_amount, c.high_amount
+FROM silver s JOIN procedure_catalog c ON c.procedure_code = s.procedure_code
+WHERE s.billed_amount > c.high_amount"""
+
+_OUTCOMES = f"""{_SIGNALS},
+flagged AS (SELECT DISTINCT provider_id FROM signals WHERE is_billing_spike),
+truth AS (SELECT DISTINCT provider_id FROM ({_TRUTH})),
+outcomes AS (
+    SELECT coalesce(f.provider_id, t.provider_id) AS provider_id,
+           f.provider_id IS NOT NULL AS flagged, t.provider_id IS NOT NULL AS truth,
+           CASE WHEN f.provider_id IS NOT NULL AND t.provider_id IS NOT NULL THEN 'true_positive'
+                WHEN f.provider_id IS NOT NULL THEN 'false_positive'
+                ELSE 'false_negative' END AS outcome
+    FROM flagged f FULL OUTER JOIN truth t ON f.provider_id = t.provider_id
+)"""
+
+FRAUD_OUTCOMES_SQL = f"{_OUTCOMES}\nSELECT * FROM outcomes"
+
+FRAUD_PRECISION_RECALL_SQL = f"""{_OUTCOMES},
+c AS (SELECT count(*) FILTER (WHERE outcome = 'true_positive') AS tp,
+             count(*) FILTER (WHERE outcome = 'false_positive') AS fp,
+             count(*) FILTER (WHERE outcome = 'false_negative') AS fn FROM outcomes)
+SELECT tp AS true_positives, fp AS false_positives, fn AS false_negatives,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM c"""
+
+LABEL_PRECISION_RECALL_SQL = f"""{_SIGNALS},
+flagged AS (SELECT DISTINCT provider_id FROM signals WHERE is_billing_spike),
+lab AS (SELECT DISTINCT provider_id, is_fraud FROM fraud_labels),
+scored AS (SELECT l.is_fraud, f.provider_id IS NOT NULL AS flagged
+           FROM lab l LEFT JOIN flagged f ON f.provider_id = l.provider_id),
+c AS (SELECT count(*) FILTER (WHERE flagged AND is_fraud) AS tp,
+             count(*) FILTER (WHERE flagged AND NOT is_fraud) AS fp,
+             count(*) FILTER (WHERE NOT flagged AND is_fraud) AS fn,
+             count(*) FILTER (WHERE NOT flagged AND NOT is_fraud) AS tn FROM scored)
+SELECT tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS true_negatives,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM c"""

@@ -6,6 +6,7 @@ import glob
 import math
 import os
 from collections import Counter
+from datetime import timezone
 from decimal import Decimal
 
 import duckdb
@@ -21,11 +22,11 @@ def normalize(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None) - (value.utcoffset() or 0)
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
     return value
 
 
