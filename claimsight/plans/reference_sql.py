@@ -7,7 +7,7 @@ for non-negative values), which reproduces Spark's exact decimal results.
 """
 
 # Latest delivery per claim id: greatest raw submitted_at text, then the other columns, NULL lowest.
-_LATEST = """
+_LATEST_OF = """
 latest AS (
     SELECT claim_id, patient_id, provider_id, procedure_code, procedure_desc, billed_amount, submitted_at
     FROM (
@@ -16,9 +16,10 @@ latest AS (
             ORDER BY submitted_at DESC NULLS LAST, billed_amount DESC NULLS LAST,
                      provider_id DESC NULLS LAST, patient_id DESC NULLS LAST,
                      procedure_code DESC NULLS LAST, procedure_desc DESC NULLS LAST) AS rn
-        FROM claim_events)
+        FROM {source})
     WHERE rn = 1
 )"""
+_LATEST = _LATEST_OF.replace("{source}", "claim_events")
 
 # ISO-8601 text to a UTC timestamp: offsets applied, bare dates at midnight, anything else NULL.
 _ISO = r"'^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$'"
@@ -354,3 +355,145 @@ SELECT tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
 FROM c"""
+
+
+def fact_over(source_ctes: str, source: str) -> str:
+    """The daily-fact query over another claims relation defined by ``source_ctes``."""
+    latest = _LATEST_OF.replace("{source}", source)
+    return (f"WITH {source_ctes},\n{latest},\n{_SILVER},\n{_DAILY},\n{_FACT}\n"
+            f"SELECT {FACT_SELECT} FROM fact")
+
+
+# --- Bronze, topic and layout -------------------------------------------------------------------
+
+def _submitted_date(col: str) -> str:
+    local = f"try_cast(regexp_replace({col}, '(Z|[+-]\\d{{2}}:\\d{{2}})$', '') AS TIMESTAMP)"
+    return (f"CASE WHEN regexp_matches({col}, {_ISO}) AND {local} IS NOT NULL "
+            f"THEN CAST(substr({col}, 1, 10) AS DATE) END")
+
+
+BRONZE_SELECT = ("claim_id, patient_id, provider_id, procedure_code, procedure_desc, billed_amount, "
+                 f"submitted_at, {_submitted_date('submitted_at')} AS submitted_date")
+
+BRONZE_APPEND_SQL = f"SELECT {BRONZE_SELECT} FROM claim_events"
+
+_BRONZE = f"bronze AS ({BRONZE_APPEND_SQL})"
+
+PARTITION_ROW_COUNTS_SQL = f"""WITH {_BRONZE}
+SELECT submitted_date, count(*) AS rows, count(DISTINCT claim_id) AS distinct_claim_ids
+FROM bronze GROUP BY submitted_date"""
+
+PRUNING_REPORT_SQL = f"""WITH {_BRONZE},
+parts AS (SELECT submitted_date, count(*) AS n FROM bronze GROUP BY submitted_date)
+SELECT 'submitted_date' AS column_name, count(*) AS total_partitions,
+       count(*) FILTER (WHERE submitted_date BETWEEN DATE '2026-08-01' AND DATE '2026-08-07')
+           AS partitions_read,
+       CAST(coalesce(sum(n) FILTER (WHERE submitted_date BETWEEN DATE '2026-08-01'
+                                                      AND DATE '2026-08-07'), 0) AS BIGINT) AS rows_read
+FROM parts"""
+
+DATE_RANGE_SCAN_SQL = f"""WITH {_BRONZE}
+SELECT * FROM bronze WHERE submitted_date BETWEEN DATE '2026-08-01' AND DATE '2026-08-07'"""
+
+CLAIM_LOOKUP_SQL = f"""WITH {_BRONZE}
+SELECT * FROM bronze WHERE claim_id = (SELECT min(claim_id) FROM claim_events)"""
+
+TABLE_DETAIL_ROWS_SQL = f"""WITH {_BRONZE}
+SELECT submitted_date, count(*) AS rows FROM bronze GROUP BY submitted_date"""
+
+MESSAGE_REDELIVERIES_SQL = """
+SELECT CAST(key AS VARCHAR) AS claim_id, count(*) AS deliveries, count(DISTINCT value) AS distinct_values,
+       count(DISTINCT "partition") AS partitions,
+       timezone('UTC', min("timestamp")) AS first_at, timezone('UTC', max("timestamp")) AS last_at
+FROM claim_messages WHERE key IS NOT NULL
+GROUP BY key HAVING count(*) > 1"""
+
+KEY_PARTITION_VIOLATIONS_SQL = """
+SELECT CAST(key AS VARCHAR) AS claim_id, list_sort(list(DISTINCT "partition")) AS partitions,
+       count(*) AS messages
+FROM claim_messages WHERE key IS NOT NULL
+GROUP BY key HAVING count(DISTINCT "partition") >= 2"""
+
+# --- versions -----------------------------------------------------------------------------------
+
+
+def _as_of(version: int, name: str = "claims_v") -> str:
+    return f"""fixes_{name} AS (
+    SELECT claim_id, billed_amount FROM (
+        SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY version DESC) AS rn
+        FROM (SELECT DISTINCT claim_id, version, billed_amount FROM claim_corrections
+              WHERE version <= {version}))
+    WHERE rn = 1
+),
+{name} AS (
+    SELECT e.claim_id, e.patient_id, e.provider_id, e.procedure_code, e.procedure_desc,
+           CASE WHEN f.claim_id IS NOT NULL THEN f.billed_amount ELSE e.billed_amount END AS billed_amount,
+           e.submitted_at
+    FROM claim_events e LEFT JOIN fixes_{name} f ON e.claim_id = f.claim_id
+)"""
+
+
+CLAIMS_AS_OF_SQL = f"WITH {_as_of(12)}\nSELECT * FROM claims_v"
+
+CHANGE_HISTORY_SQL = """
+SELECT CAST(0 AS BIGINT) AS version, TIMESTAMP '2026-09-30 00:00:00' AS "timestamp", 'WRITE' AS operation
+UNION ALL
+SELECT version, timezone('UTC', min(committed_at)), 'UPDATE' FROM claim_corrections GROUP BY version
+ORDER BY version"""
+
+_DIFF_SIDE = """
+{name}_latest AS (
+    SELECT claim_id, billed_amount FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY claim_id
+            ORDER BY submitted_at DESC NULLS LAST, billed_amount DESC NULLS LAST,
+                     provider_id DESC NULLS LAST, patient_id DESC NULLS LAST,
+                     procedure_code DESC NULLS LAST, procedure_desc DESC NULLS LAST) AS rn
+        FROM {name})
+    WHERE rn = 1 AND claim_id IS NOT NULL
+)"""
+
+VERSION_DIFF_SQL = f"""WITH {_as_of(0, "v_old")}, {_as_of(24, "v_new")},
+{_DIFF_SIDE.replace("{name}", "v_old")},
+{_DIFF_SIDE.replace("{name}", "v_new")}
+SELECT a.claim_id, a.billed_amount AS old_billed_amount, b.billed_amount AS new_billed_amount
+FROM v_old_latest a JOIN v_new_latest b ON a.claim_id = b.claim_id
+WHERE a.billed_amount IS DISTINCT FROM b.billed_amount
+  AND NOT (isnan(a.billed_amount) AND isnan(b.billed_amount))"""
+
+DAILY_BILLING_AS_OF_SQL = fact_over(_as_of(12), "claims_v")
+
+CLAIM_CORRECTION_SQL = """
+SELECT claim_id, patient_id, provider_id, procedure_code, procedure_desc,
+       CASE WHEN claim_id = (SELECT min(claim_id) FROM claim_events) THEN 275.0 ELSE billed_amount END
+           AS billed_amount,
+       submitted_at
+FROM claim_events"""
+
+
+def _fact_cte(version: int, name: str) -> str:
+    latest = _LATEST_OF.replace("{source}", f"claims_{name}").replace("latest AS", f"latest_{name} AS")
+    silver = _SILVER.replace("silver AS", f"silver_{name} AS").replace("FROM latest", f"FROM latest_{name}")
+    daily = _DAILY.replace("daily AS", f"daily_{name} AS").replace("FROM silver", f"FROM silver_{name}")
+    fact = (_FACT.replace("framed AS", f"framed_{name} AS").replace("FROM daily", f"FROM daily_{name}")
+            .replace("fact AS", f"fact_{name} AS").replace("FROM framed", f"FROM framed_{name}"))
+    return f"{_as_of(version, f'claims_{name}')},\n{latest},\n{silver},\n{daily},\n{fact}"
+
+
+SPIKE_CHANGES_AFTER_CORRECTIONS_SQL = f"""WITH {_fact_cte(0, "before")},
+{_fact_cte(24, "after")}
+SELECT coalesce(b.provider_id, a.provider_id) AS provider_id,
+       coalesce(b.claim_date, a.claim_date) AS claim_date,
+       b.is_billing_spike AS spike_before, a.is_billing_spike AS spike_after
+FROM fact_before b FULL OUTER JOIN fact_after a
+  ON b.provider_id IS NOT DISTINCT FROM a.provider_id AND b.claim_date IS NOT DISTINCT FROM a.claim_date
+WHERE b.is_billing_spike IS DISTINCT FROM a.is_billing_spike"""
+
+SERVING_ROUNDTRIP_SQL = PROVIDER_DAILY_BILLING_SQL
+
+END_TO_END_SQL = QUALITY_REPORT_SQL.replace(
+    "SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,",
+    "SELECT * FROM (SELECT table_name, check_name, column_name, CAST(failures AS BIGINT) AS failures,"
+) + """)
+WHERE table_name <> 'mart_fraud_signals'
+   OR (SELECT sum(failures) FROM counts WHERE table_name <> 'mart_fraud_signals') = 0"""
