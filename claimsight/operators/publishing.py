@@ -14,20 +14,22 @@ from claimsight.schemas import BRONZE_COLUMNS, DAILY_FACT_SCHEMA
 from claimsight.sources.tables import with_submitted_date, write_table
 
 # CSV settings shared by export and load: timestamps keep microseconds, white space inside values
-# is data, an unquoted empty field is NULL and a quoted empty field is the empty string.
+# is data, an unquoted empty field is NULL and a quoted empty field ("") is the empty string.
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# The reader turns an unquoted empty field into its null marker and compares every field with it;
+# a marker that cannot occur in the data keeps a quoted empty string from being read as NULL.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Export ``df`` as gzipped CSV files with a header row, written by the executors in parallel."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("compression", "gzip").csv(path))
+    (df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("compression", "gzip").csv(path))
 
 
 def load_serving(spark: SparkSession, path: str, target: str, mode: str = "overwrite",
@@ -36,7 +38,7 @@ def load_serving(spark: SparkSession, path: str, target: str, mode: str = "overw
 
     The default replaces the table, so a rerun leaves one copy; ``mode="append"`` adds to it.
     """
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
     write_table(rows, target, mode=mode)
 
 
