@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsight.operators.silver import dedup_latest
 from claimsight.schemas import CLAIM_FIELDS, CORRECTION_SCHEMA
-from claimsight.sources.tables import is_path, overwrite_table, read_table, write_table
+from claimsight.sources.tables import is_path, read_table, write_table
 
 
 def update_where(df: DataFrame, condition: Column, assignments: dict) -> DataFrame:
@@ -41,10 +41,15 @@ def as_of(base: DataFrame, corrections: DataFrame, version: int) -> DataFrame:
     lacks add nothing, and the row count never changes. The corrections side is one row per
     corrected claim, so adaptive execution can broadcast it when it is small and shuffle otherwise.
     """
-    fixes = latest_corrections(corrections, version)
-    joined = base.join(fixes, "claim_id", "left")
+    fixes = latest_corrections(corrections.where(F.col("claim_id").isNotNull()), version)
+    keyed = base.where(F.col("claim_id").isNotNull())
+    joined = keyed.join(fixes, "claim_id", "left")
     amount = F.when(F.col("_corrected"), F.col("_corrected_amount")).otherwise(F.col("billed_amount"))
-    return joined.select(*[amount.alias(c) if c == "billed_amount" else F.col(c) for c in base.columns])
+    corrected = joined.select(*[amount.alias(c) if c == "billed_amount" else F.col(c)
+                                for c in base.columns])
+    # Rows without a claim id never match a correction; they bypass the join instead of all
+    # hashing to one join task.
+    return corrected.unionByName(base.where(F.col("claim_id").isNull()))
 
 
 def change_history(corrections: DataFrame, load_time: datetime, spark: SparkSession) -> DataFrame:
@@ -92,9 +97,10 @@ class VersionedClaims:
         self.load_time: datetime | None = None
 
     def load(self, claims: DataFrame, load_time: datetime | None = None) -> None:
-        """Overwrite-load ``claims`` as version 0 and start an empty correction log."""
-        overwrite_table(claims.select(*CLAIM_FIELDS), self.base_path)
-        overwrite_table(self.spark.createDataFrame([], CORRECTION_SCHEMA), self.corrections_path)
+        """Load ``claims`` as version 0 of a new table and start an empty correction log."""
+        write_table(claims.select(*CLAIM_FIELDS), self.base_path, mode="errorifexists")
+        write_table(self.spark.createDataFrame([], CORRECTION_SCHEMA), self.corrections_path,
+                    mode="errorifexists")
         self.load_time = _utc_naive(load_time or datetime.now(timezone.utc))
 
     def base(self) -> DataFrame:

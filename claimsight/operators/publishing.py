@@ -27,9 +27,12 @@ CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Export ``df`` as gzipped CSV files with a header row, written by the executors in parallel."""
-    (df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("compression", "gzip").csv(path))
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Export ``df`` as gzipped CSV files with a header row, written by the executors in parallel.
+
+    By default the export goes to a new folder; pass ``mode="overwrite"`` to replace an export.
+    """
+    (df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("compression", "gzip").csv(path))
 
 
 def load_serving(spark: SparkSession, path: str, target: str, mode: str = "overwrite",
@@ -86,12 +89,13 @@ def materialize_models(spark: SparkSession, raw: DataFrame, location: str | None
     spark.sql("CREATE OR REPLACE VIEW silver.stg_claims__submitted AS "
               + SILVER_VIEW_SQL.replace("{bronze}", "bronze.claims_submitted"))
     silver = spark.table("silver.stg_claims__submitted")
-    write_table(gold.dim_providers(silver), "gold.dim_providers")
-    write_table(gold.provider_daily_billing(silver), "gold.fct_provider_daily_billing")
+    write_table(gold.dim_providers(silver), "gold.dim_providers", mode="overwrite")
+    write_table(gold.provider_daily_billing(silver), "gold.fct_provider_daily_billing",
+                mode="overwrite")
     spark.sql("CREATE OR REPLACE VIEW serving.stg_provider_daily_billing AS "
               + SERVING_VIEW_SQL.replace("{fact}", "gold.fct_provider_daily_billing"))
     write_table(serving.fraud_signals(spark.table("serving.stg_provider_daily_billing")),
-                "serving.mart_fraud_signals")
+                "serving.mart_fraud_signals", mode="overwrite")
     models = [("silver", "stg_claims__submitted", "view"), ("gold", "dim_providers", "table"),
               ("gold", "fct_provider_daily_billing", "table"),
               ("serving", "stg_provider_daily_billing", "view"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsight.operators import gold, serving, silver
 from claimsight.session import ensure_utc, new_workdir
-from claimsight.sources.tables import overwrite_table, read_table, source_table
+from claimsight.sources.tables import read_table, source_table, write_table
 
 
 def claim_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def mart_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` in a fresh folder and return it read back."""
     path = f"{new_workdir(spark, name)}/{name}"
-    overwrite_table(df, path)
+    write_table(df, path, mode="errorifexists")
     return read_table(spark, path).select(*df.columns)
 
 

@@ -36,9 +36,9 @@ def _writer(df: DataFrame, mode: str, fmt: str, partition_by: list[str] | None):
     return w
 
 
-def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
+def write_table(df: DataFrame, target: str, mode: str = "errorifexists", fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to a path or a catalog table."""
+    """Write ``df`` to a path or a catalog table (by default only where nothing exists yet)."""
     w = _writer(df, mode, fmt, partition_by)
     if is_path(target):
         w.save(target)
