@@ -1,10 +1,13 @@
 """An unsupervised alternative to the spike rule, and a benchmark of both against fraud labels.
 
-The detector learns each provider's usual daily mean claim from its own history: the median and
-the median absolute deviation (MAD) of the log daily mean, both from bounded-memory quantile
-sketches. A provider-day's anomaly score is its robust z-score, |log mean - median| / (1.4826 MAD).
-Unlike the spike rule it does not depend on the order of days, so an early inflated day is scored
-against the whole history rather than against a short, noisy baseline.
+The detector learns what each procedure normally costs from the claims themselves: the median
+billed amount per procedure code, from a bounded-memory quantile sketch. A claim is *high-priced*
+when it bills more than ``factor`` times its code's learned median. Across all claims this happens
+at a small base rate; a provider-day's anomaly score is how far its count of high-priced claims
+lies above what the base rate predicts for its claim count (a Poisson z-score), and the provider
+score does the same over all of the provider's claims. Inflating a share of claims several times
+raises the count of high-priced claims on every day, whatever the procedure mix, while a day of
+costly procedures billed at normal prices raises nothing.
 """
 
 from __future__ import annotations
@@ -12,36 +15,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsight.functions.joins import broadcast_if_small
 
-# Robust z-score above which a provider-day is called anomalous (a common cut for MAD scores).
-ANOMALY_THRESHOLD = 3.5
-# Scale that makes the MAD a consistent estimate of the standard deviation for normal data.
-MAD_SCALE = 1.4826
-# Floor on the spread, in log units, so providers with near-constant means do not explode.
-MIN_SPREAD = 0.05
+# A claim billed above this multiple of its procedure's learned median price is high-priced.
+PRICE_FACTOR = 3.0
+# Procedure codes with fewer claims than this have no learned price (nothing is judged high).
+MIN_CODE_CLAIMS = 20
+# Provider flag: Poisson z-score above this, with at least MIN_HIGH_CLAIMS high-priced claims.
+Z_THRESHOLD = 3.0
+MIN_HIGH_CLAIMS = 3
 
 
-def provider_anomaly_scores(fact: DataFrame, threshold: float = ANOMALY_THRESHOLD,
-                            accuracy: int = 10_000) -> DataFrame:
-    """Per provider-day with a mean: log mean, the provider's learned median and spread, the score."""
-    days = (fact.where(F.col("avg_billed_amount") > 0)
+def _poisson_z(observed, expected):
+    return F.when(expected > 0, (observed - expected) / F.sqrt(expected))
+
+
+def provider_anomaly_scores(silver: DataFrame, factor: float = PRICE_FACTOR,
+                            min_code_claims: int = MIN_CODE_CLAIMS, z_threshold: float = Z_THRESHOLD,
+                            min_high: int = MIN_HIGH_CLAIMS, accuracy: int = 10_000) -> DataFrame:
+    """Per provider and UTC day: claims, mean, high-priced claims, day and provider scores, flag."""
+    claims = silver.where(F.col("billed_amount").isNotNull()).select(
+        "provider_id", F.to_date("submitted_at").alias("claim_date"), "procedure_code",
+        F.col("billed_amount").cast("double").alias("_amount"))
+    prices = (claims.where(F.col("procedure_code").isNotNull()).groupBy("procedure_code")
+              .agg(F.percentile_approx("_amount", 0.5, accuracy).alias("_median"),
+                   F.count(F.lit(1)).alias("_code_claims"))
+              .where(F.col("_code_claims") >= min_code_claims))
+    scored = (claims.join(broadcast_if_small(prices), "procedure_code", "left")
+              .withColumn("_high", F.coalesce(F.col("_amount") > F.col("_median") * factor,
+                                              F.lit(False)).cast("int")))
+    rate = scored.agg(F.avg("_high")).first()[0] or 0.0
+    days = (scored.groupBy("provider_id", "claim_date")
+            .agg(F.count(F.lit(1)).alias("claims_count"),
+                 F.avg("_amount").alias("avg_billed_amount"),
+                 F.sum("_high").alias("high_price_claims")))
+    providers = (days.groupBy("provider_id")
+                 .agg(F.sum("claims_count").alias("_n"), F.sum("high_price_claims").alias("_h"))
+                 .withColumn("provider_score", _poisson_z(F.col("_h"), F.col("_n") * rate)))
+    flagged = ((F.col("provider_score") > z_threshold) & (F.col("_h") >= min_high)
+               & (F.col("high_price_claims") > 0))
+    return (days.join(providers, "provider_id")
+            .withColumn("anomaly_score",
+                        _poisson_z(F.col("high_price_claims"), F.col("claims_count") * rate))
+            .withColumn("is_anomaly", F.coalesce(flagged, F.lit(False)))
             .select("provider_id", "claim_date", "claims_count", "avg_billed_amount",
-                    F.log(F.col("avg_billed_amount").cast("double")).alias("log_mean")))
-    centers = days.groupBy("provider_id").agg(
-        F.percentile_approx("log_mean", 0.5, accuracy).alias("median_log_mean"),
-        F.count(F.lit(1)).alias("active_days"))
-    with_center = days.join(centers, "provider_id")
-    spreads = (with_center.groupBy("provider_id")
-               .agg(F.percentile_approx(F.abs(F.col("log_mean") - F.col("median_log_mean")), 0.5,
-                                        accuracy).alias("mad_log_mean")))
-    scale = F.greatest(F.col("mad_log_mean") * MAD_SCALE, F.lit(MIN_SPREAD))
-    score = F.abs(F.col("log_mean") - F.col("median_log_mean")) / scale
-    return (with_center.join(spreads, "provider_id")
-            .withColumn("anomaly_score", score)
-            .withColumn("is_anomaly", (F.col("anomaly_score") > threshold)
-                        & (F.col("log_mean") > F.col("median_log_mean")) & (F.col("active_days") >= 3))
-            .select("provider_id", "claim_date", "claims_count", "avg_billed_amount", "active_days",
-                    "median_log_mean", "mad_log_mean", "anomaly_score", "is_anomaly"))
+                    "high_price_claims", "anomaly_score", "provider_score", "is_anomaly"))
 
 
 def detector_benchmark(scores: DataFrame, mart: DataFrame, labels: DataFrame) -> DataFrame:

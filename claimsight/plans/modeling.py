@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsight.operators import anomaly, generator
-from claimsight.plans.lakehouse import fact_from, mart_from
+from claimsight.plans.lakehouse import mart_from, silver_from
 from claimsight.session import ensure_utc
 from claimsight.sources.tables import source_table
 
@@ -27,8 +27,8 @@ def inject_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provider_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Robust z-score of every provider-day's mean against the provider's own history."""
-    return anomaly.provider_anomaly_scores(fact_from(spark, tables_dir))
+    """Per provider-day: high-priced claims against learned procedure prices, and their scores."""
+    return anomaly.provider_anomaly_scores(silver_from(spark, tables_dir))
 
 
 def detector_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:

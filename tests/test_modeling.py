@@ -42,9 +42,20 @@ def test_inject_anomalies_marks_changed_rows(spark, small_dir):
     assert 0.08 < share < 0.25
 
 
+def test_detector_finds_injected_fraud(spark, small_dir):
+    from claimsight.operators import silver
+    catalog = spark.read.parquet(f"{small_dir}/procedure_catalog.parquet")
+    claims = generator.inject_anomalies(
+        generator.synthetic_claims(spark, catalog, n=20_000, providers=30, seed=5), seed=5)
+    truth = {r.provider_id for r in claims.where("is_inflated").select("provider_id").distinct().collect()}
+    scores = anomaly.provider_anomaly_scores(silver.silver_claims(claims.drop("is_inflated")))
+    found = {r.provider_id for r in scores.where("is_anomaly").select("provider_id").distinct().collect()}
+    assert len(truth) == 2 and found == truth
+
+
 def test_detector_scores_and_benchmark(spark, odd_dir):
     scores = M.provider_anomaly_scores(spark, odd_dir)
-    assert scores.where(F.col("anomaly_score") < 0).count() == 0
+    assert scores.where(F.col("high_price_claims") > F.col("claims_count")).count() == 0
     bench = {r.detector: r for r in M.detector_benchmark(spark, odd_dir).collect()}
     assert set(bench) == {"anomaly_score", "spike_rule"}
     labels = spark.read.parquet(f"{odd_dir}/fraud_labels.parquet").select("provider_id").distinct().count()
