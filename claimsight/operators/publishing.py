@@ -35,11 +35,20 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("compression", "gzip").csv(path))
 
 
+def export_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
+    """Export ``df`` for another system: gzipped CSV with a header (default) or Parquet."""
+    if fmt == "csv":
+        export_csv(df, path, mode=mode)
+    else:
+        df.write.mode(mode).format(fmt).save(path)
+
+
 def load_serving(spark: SparkSession, path: str, target: str, mode: str = "overwrite",
                  schema=DAILY_FACT_SCHEMA) -> None:
     """Load exported CSV into the serving table with an explicit schema, failing on bad records.
 
-    The default replaces the table, so a rerun leaves one copy; ``mode="append"`` adds to it.
+    ``target`` is a path or a catalog table. The default replaces the table, so a rerun leaves one
+    copy; ``mode="append"`` adds to it.
     """
     rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
     write_table(rows, target, mode=mode)

@@ -497,3 +497,24 @@ END_TO_END_SQL = QUALITY_REPORT_SQL.replace(
 ) + """)
 WHERE table_name <> 'mart_fraud_signals'
    OR (SELECT sum(failures) FROM counts WHERE table_name <> 'mart_fraud_signals') = 0"""
+
+# Rewrites keep every Bronze row: the compacted and the clustered copy read back as Bronze.
+COMPACT_TABLE_SQL = BRONZE_APPEND_SQL
+CLUSTER_TABLE_SQL = BRONZE_APPEND_SQL
+
+CORRECTION_WALKTHROUGH_SQL = f"""WITH {_LATEST}
+SELECT (SELECT count(*) FROM claim_events) AS row_count,
+       (SELECT min(claim_id) FROM claim_events) AS updated_claim_id,
+       (SELECT billed_amount FROM latest WHERE claim_id = (SELECT min(claim_id) FROM claim_events))
+           AS old_billed_amount,
+       CAST(275.0 AS DOUBLE) AS new_billed_amount,
+       ['WRITE', 'UPDATE'] AS operations"""
+
+MATERIALIZE_MODELS_SQL = f"""{WITH_MART},
+dim AS (SELECT DISTINCT provider_id FROM silver)
+SELECT 'silver' AS namespace, 'stg_claims__submitted' AS name, 'view' AS kind,
+       (SELECT count(*) FROM silver) AS rows
+UNION ALL SELECT 'gold', 'dim_providers', 'table', (SELECT count(*) FROM dim)
+UNION ALL SELECT 'gold', 'fct_provider_daily_billing', 'table', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'serving', 'stg_provider_daily_billing', 'view', (SELECT count(*) FROM mart)
+UNION ALL SELECT 'serving', 'mart_fraud_signals', 'table', (SELECT count(*) FROM mart)"""
