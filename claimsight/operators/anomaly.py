@@ -26,6 +26,34 @@ Z_THRESHOLD = 3.0
 MIN_HIGH_CLAIMS = 3
 
 
+def learned_prices(silver: DataFrame, min_code_claims: int = MIN_CODE_CLAIMS,
+                   accuracy: int = 10_000) -> DataFrame:
+    """Per procedure code with enough claims: the learned median billed amount and claim count."""
+    return (silver.where(F.col("billed_amount").isNotNull() & F.col("procedure_code").isNotNull())
+            .groupBy("procedure_code")
+            .agg(F.percentile_approx(F.col("billed_amount").cast("double"), 0.5, accuracy)
+                 .alias("median_price"),
+                 F.count(F.lit(1)).alias("code_claims"))
+            .where(F.col("code_claims") >= min_code_claims))
+
+
+def claim_price_outliers(silver: DataFrame, factor: float = PRICE_FACTOR,
+                         min_code_claims: int = MIN_CODE_CLAIMS) -> DataFrame:
+    """Claims billed above ``factor`` times their procedure's learned median price.
+
+    The claim-level view of the detector: each row carries the learned median, the code's claim
+    count and the claim's price ratio, so an analyst can see which single claims drive a score.
+    """
+    prices = broadcast_if_small(learned_prices(silver, min_code_claims))
+    ratio = F.col("billed_amount").cast("double") / F.col("median_price")
+    return (silver.where(F.col("billed_amount").isNotNull())
+            .join(prices, "procedure_code")
+            .withColumn("price_ratio", ratio)
+            .where(F.col("price_ratio") > factor)
+            .select("claim_id", "provider_id", "procedure_code", "billed_amount", "submitted_at",
+                    "median_price", "code_claims", "price_ratio"))
+
+
 def _poisson_z(observed, expected):
     return F.when(expected > 0, (observed - expected) / F.sqrt(expected))
 
@@ -37,12 +65,9 @@ def provider_anomaly_scores(silver: DataFrame, factor: float = PRICE_FACTOR,
     claims = silver.where(F.col("billed_amount").isNotNull()).select(
         "provider_id", F.to_date("submitted_at").alias("claim_date"), "procedure_code",
         F.col("billed_amount").cast("double").alias("_amount"))
-    prices = (claims.where(F.col("procedure_code").isNotNull()).groupBy("procedure_code")
-              .agg(F.percentile_approx("_amount", 0.5, accuracy).alias("_median"),
-                   F.count(F.lit(1)).alias("_code_claims"))
-              .where(F.col("_code_claims") >= min_code_claims))
+    prices = learned_prices(silver, min_code_claims, accuracy)
     scored = (claims.join(broadcast_if_small(prices), "procedure_code", "left")
-              .withColumn("_high", F.coalesce(F.col("_amount") > F.col("_median") * factor,
+              .withColumn("_high", F.coalesce(F.col("_amount") > F.col("median_price") * factor,
                                               F.lit(False)).cast("int")))
     rate = scored.agg(F.avg("_high")).first()[0] or 0.0
     days = (scored.groupBy("provider_id", "claim_date")

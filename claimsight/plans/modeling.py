@@ -36,3 +36,8 @@ def detector_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = source_table(spark, tables_dir, "fraud_labels")
     return anomaly.detector_benchmark(provider_anomaly_scores(spark, tables_dir),
                                       mart_from(spark, tables_dir), labels)
+
+
+def claim_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver claims billed above three times their procedure's learned median price."""
+    return anomaly.claim_price_outliers(silver_from(spark, tables_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.parsing import submitted_date
+from claimsight.session import ensure_utc
 from claimsight.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CLAIM_FIELDS
 
 
@@ -18,7 +19,11 @@ def is_path(target: str) -> bool:
 
 
 def source_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the source tables stored as ``<root>/<name>.parquet``."""
+    """One of the source tables stored as ``<root>/<name>.parquet``.
+
+    Claim times are UTC, so the session's time zone is pinned to UTC before any plan uses them.
+    """
+    ensure_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -61,3 +61,28 @@ def test_detector_scores_and_benchmark(spark, odd_dir):
     labels = spark.read.parquet(f"{odd_dir}/fraud_labels.parquet").select("provider_id").distinct().count()
     for r in bench.values():
         assert r.true_positives + r.false_positives + r.false_negatives + r.true_negatives == labels
+
+
+def test_claim_price_outliers_against_exact_medians(spark, odd_dir):
+    from claimsight.operators import silver
+    claims = silver.silver_claims(spark.read.parquet(f"{odd_dir}/claim_events.parquet"))
+    got = {r.claim_id: r for r in anomaly.claim_price_outliers(claims).collect()}
+    rows = claims.where(F.col("billed_amount").isNotNull() & F.col("procedure_code").isNotNull()) \
+        .select("claim_id", "procedure_code", F.col("billed_amount").cast("double").alias("a")).collect()
+    by_code = {}
+    for r in rows:
+        by_code.setdefault(r.procedure_code, []).append(r.a)
+    for r in rows:
+        values = sorted(by_code[r.procedure_code])
+        if len(values) < anomaly.MIN_CODE_CLAIMS:
+            assert r.claim_id not in got
+            continue
+        # The learned median is an element whose rank lies near n/2 (within the sketch's error).
+        slack = len(values) // 100 + 2
+        lows = values[max(0, len(values) // 2 - slack)]
+        highs = values[min(len(values) - 1, len(values) // 2 + slack)]
+        if r.a > anomaly.PRICE_FACTOR * highs:
+            assert r.claim_id in got
+        elif r.a <= anomaly.PRICE_FACTOR * lows:
+            assert r.claim_id not in got
+    assert all(row.price_ratio > anomaly.PRICE_FACTOR for row in got.values())
