@@ -518,3 +518,123 @@ UNION ALL SELECT 'gold', 'dim_providers', 'table', (SELECT count(*) FROM dim)
 UNION ALL SELECT 'gold', 'fct_provider_daily_billing', 'table', (SELECT count(*) FROM fact)
 UNION ALL SELECT 'serving', 'stg_provider_daily_billing', 'view', (SELECT count(*) FROM mart)
 UNION ALL SELECT 'serving', 'mart_fraud_signals', 'table', (SELECT count(*) FROM mart)"""
+
+# --- JSON claims: topic messages and landing lines ----------------------------------------------
+
+_TEXT_FIELDS = ["claim_id", "patient_id", "provider_id", "procedure_code", "procedure_desc",
+                "submitted_at"]
+
+
+def _json_field(name: str) -> str:
+    path = f"'$.{name}'"
+    if name == "billed_amount":
+        return (f"CASE WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+                f"THEN CAST(json_extract(j, {path}) AS DOUBLE) END AS {name}")
+    return (f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) "
+            f"WHEN json_type(j, {path}) <> 'NULL' THEN CAST(json_extract(j, {path}) AS VARCHAR) "
+            f"END AS {name}")
+
+
+_CLAIM_COLUMNS = ", ".join(_json_field(c) for c in
+                           ["claim_id", "patient_id", "provider_id", "procedure_code",
+                            "procedure_desc", "billed_amount", "submitted_at"])
+
+_JSON_OBJECT = "CASE WHEN json_valid(_text) AND json_type(_text) = 'OBJECT' THEN CAST(_text AS JSON) END"
+
+# Topic messages decoded with the claim schema; undecodable values give all-NULL rows.
+_TOPIC = f"""
+topic_text AS (SELECT *, TRY(decode(value)) AS _text FROM claim_messages),
+topic_json AS (SELECT *, {_JSON_OBJECT} AS j FROM topic_text),
+decoded AS (
+    SELECT {_CLAIM_COLUMNS}, "partition", "offset", timezone('UTC', "timestamp") AS broker_at
+    FROM topic_json
+),
+streamed AS (
+    SELECT claim_id, patient_id, provider_id, procedure_code, procedure_desc, billed_amount,
+           submitted_at, {_submitted_date('submitted_at')} AS submitted_date
+    FROM decoded
+)"""
+
+RAW_COLUMNS = "claim_id, patient_id, provider_id, procedure_code, procedure_desc, billed_amount, submitted_at"
+
+MESSAGE_DECODE_SQL = f"WITH {_TOPIC}\nSELECT {RAW_COLUMNS} FROM decoded"
+
+STREAM_BRONZE_INGEST_SQL = f"WITH {_TOPIC}\nSELECT * FROM streamed"
+
+BRONZE_PROMOTE_SQL = f"""WITH {_TOPIC}
+SELECT {BRONZE_SELECT} FROM claim_events
+UNION ALL
+SELECT * FROM streamed"""
+
+STREAM_REPLAY_DEDUP_SQL = (f"WITH {_TOPIC},\n{_LATEST_OF.replace('{source}', 'streamed')},\n{_SILVER}\n"
+                           "SELECT * FROM silver")
+
+DUPLICATE_AUDIT_SQL = f"""WITH {_TOPIC}
+SELECT claim_id, count(*) AS occurrence_count FROM streamed GROUP BY claim_id HAVING count(*) > 1
+ORDER BY occurrence_count DESC, claim_id ASC NULLS FIRST LIMIT 10"""
+
+LATE_MESSAGE_DATES_SQL = f"""WITH {_TOPIC},
+lagged AS (
+    SELECT {_submitted_date('submitted_at')} AS submitted_date, broker_at FROM decoded
+)
+SELECT submitted_date, count(*) AS messages,
+       count(*) FILTER (WHERE CAST(broker_at AS DATE) > submitted_date) AS late_messages,
+       CAST(max(date_diff('day', submitted_date, CAST(broker_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM lagged WHERE submitted_date IS NOT NULL GROUP BY submitted_date"""
+
+STREAM_DELIVERY_LAG_SQL = f"""WITH {_TOPIC},
+lagged AS (
+    SELECT *, epoch_us(broker_at) - epoch_us({_utc('submitted_at')}) AS lag_us FROM decoded
+)
+SELECT "partition", count(*) AS messages,
+       count(*) FILTER (WHERE claim_id IS NULL AND patient_id IS NULL AND provider_id IS NULL
+                          AND procedure_code IS NULL AND procedure_desc IS NULL
+                          AND billed_amount IS NULL AND submitted_at IS NULL) AS undecodable,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       avg(lag_us) / 1000000.0 AS avg_lag_seconds, max(lag_us) / 1000000.0 AS max_lag_seconds,
+       count(*) FILTER (WHERE lag_us > 86400000000) AS late_messages
+FROM lagged GROUP BY "partition" """
+
+INCREMENTAL_DAILY_BILLING_SQL = fact_over(
+    f"{_TOPIC.strip()},\nall_rows AS (SELECT {RAW_COLUMNS} FROM claim_events "
+    f"UNION ALL SELECT {RAW_COLUMNS} FROM decoded)", "all_rows")
+
+
+def _silver_named(name: str, source: str) -> str:
+    latest = _LATEST_OF.replace("{source}", source).replace("latest AS", f"latest_{name} AS")
+    return (latest + ",\n" + _SILVER.replace("silver AS", f"silver_{name} AS")
+            .replace("FROM latest", f"FROM latest_{name}"))
+
+
+PROVIDER_DAY_REBUILD_PLAN_SQL = f"""WITH {_TOPIC.strip()},
+all_rows AS (SELECT {RAW_COLUMNS} FROM claim_events UNION ALL SELECT {RAW_COLUMNS} FROM decoded),
+late_ids AS (
+    SELECT DISTINCT claim_id FROM decoded
+    WHERE claim_id IS NOT NULL AND CAST(broker_at AS DATE) > {_submitted_date('submitted_at')}
+),
+{_silver_named("before", "claim_events")},
+{_silver_named("after", "all_rows")},
+{_DAILY.replace("FROM silver", "FROM silver_after")},
+{_FACT},
+touched_claims AS (
+    SELECT DISTINCT claim_id, provider_id, date_trunc('day', submitted_at) AS claim_date
+    FROM (SELECT * FROM silver_before UNION ALL SELECT * FROM silver_after)
+    WHERE claim_id IN (SELECT claim_id FROM late_ids)
+),
+touched AS (
+    SELECT provider_id, CAST(claim_date AS TIMESTAMP) AS claim_date, count(*) AS late_claims
+    FROM touched_claims GROUP BY 1, 2
+),
+marked AS (
+    SELECT f.provider_id, f.claim_date, CAST(coalesce(t.late_claims, 0) AS BIGINT) AS late_claims
+    FROM fact f LEFT JOIN touched t
+      ON t.provider_id = f.provider_id AND t.claim_date = f.claim_date
+),
+windowed AS (
+    SELECT *, max(late_claims > 0) OVER (PARTITION BY provider_id ORDER BY claim_date ASC NULLS FIRST
+                                         ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS touched_frame
+    FROM marked
+)
+SELECT provider_id, CAST(claim_date AS DATE) AS claim_date, late_claims,
+       CASE WHEN late_claims > 0 THEN 'late_claims' ELSE 'baseline' END AS reason
+FROM windowed WHERE touched_frame"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.functions.parsing import parse_submitted_at
 from claimsight.schemas import CLAIM_FIELDS, MESSAGE_SCHEMA, RAW_CLAIM_SCHEMA
 from claimsight.sources.tables import with_submitted_date
 
@@ -124,3 +125,23 @@ def late_message_dates(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(lag > 0).alias("late_messages"),
                  F.max(lag).alias("max_lag_days")))
+
+
+def delivery_lag(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, undecodable ones, offset range, and delivery lag.
+
+    Lag is broker time minus the claim's parsed submission time, in seconds, over the messages
+    whose value decodes to a valid submission time; late_messages counts lags above one day.
+    """
+    rows = decode_to_bronze(messages, keep=["partition", "offset", "timestamp"])
+    lag_us = F.unix_micros("timestamp") - F.unix_micros(parse_submitted_at("submitted_at"))
+    undecodable = F.lit(True)
+    for c in CLAIM_FIELDS:
+        undecodable = undecodable & F.col(c).isNull()
+    return (rows.withColumn("_lag_us", lag_us).groupBy("partition")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(undecodable).alias("undecodable"),
+                 F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                 (F.avg("_lag_us") / 1e6).alias("avg_lag_seconds"),
+                 (F.max("_lag_us") / 1e6).alias("max_lag_seconds"),
+                 F.count_if(F.col("_lag_us") > 86_400_000_000).alias("late_messages")))
