@@ -626,9 +626,13 @@ touched AS (
     FROM touched_claims GROUP BY 1, 2
 ),
 marked AS (
-    SELECT f.provider_id, f.claim_date, CAST(coalesce(t.late_claims, 0) AS BIGINT) AS late_claims
-    FROM fact f LEFT JOIN touched t
-      ON t.provider_id = f.provider_id AND t.claim_date = f.claim_date
+    SELECT coalesce(f.provider_id, t.provider_id) AS provider_id,
+           CASE WHEN f.provider_id IS NULL THEN t.claim_date ELSE f.claim_date END AS claim_date,
+           CAST(coalesce(t.late_claims, 0) AS BIGINT) AS late_claims,
+           f.provider_id IS NOT NULL AS present
+    FROM (SELECT provider_id, claim_date FROM fact) f
+    FULL OUTER JOIN touched t
+      ON t.provider_id = f.provider_id AND t.claim_date IS NOT DISTINCT FROM f.claim_date
 ),
 windowed AS (
     SELECT *, max(late_claims > 0) OVER (PARTITION BY provider_id ORDER BY claim_date ASC NULLS FIRST
@@ -636,5 +640,6 @@ windowed AS (
     FROM marked
 )
 SELECT provider_id, CAST(claim_date AS DATE) AS claim_date, late_claims,
-       CASE WHEN late_claims > 0 THEN 'late_claims' ELSE 'baseline' END AS reason
+       CASE WHEN NOT present THEN 'removed' WHEN late_claims > 0 THEN 'late_claims'
+            ELSE 'baseline' END AS reason
 FROM windowed WHERE touched_frame"""

@@ -153,3 +153,14 @@ def test_stream_replay_dedup_is_silver_of_messages(spark, odd_dir):
     batch = messages.decode_messages(spark.read.parquet(f"{odd_dir}/claim_messages.parquet"))
     assert as_counter(got.collect()) == as_counter(silver.silver_claims(batch).collect())
     assert got.where(F.col("claim_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name,job,sql", [
+    ("message_decode", I.message_decode, R.MESSAGE_DECODE_SQL),
+    ("stream_bronze_ingest", I.stream_bronze_ingest, R.STREAM_BRONZE_INGEST_SQL),
+    ("stream_replay_dedup", I.stream_replay_dedup, R.STREAM_REPLAY_DEDUP_SQL),
+    ("duplicate_audit", I.duplicate_audit, R.DUPLICATE_AUDIT_SQL),
+    ("late_message_dates", I.late_message_dates, R.LATE_MESSAGE_DATES_SQL),
+], ids=lambda v: v if isinstance(v, str) else "")
+def test_topic_queries_match_reference(spark, odd_dir, name, job, sql):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)

@@ -85,3 +85,33 @@ def test_incremental_fact_equals_rebuild(spark, odd_dir):
     late = messages.decode_messages(spark.read.parquet(f"{odd_dir}/claim_messages.parquet"))
     rebuilt = gold.provider_daily_billing(silver.silver_claims(raw.unionByName(late)))
     assert as_counter(got.collect()) == as_counter(rebuilt.collect())
+
+
+def test_delivery_lag_matches_reference(spark, odd_dir):
+    assert_same_rows(P.stream_delivery_lag(spark, odd_dir), R.STREAM_DELIVERY_LAG_SQL, odd_dir)
+
+
+def test_rebuild_plan_matches_reference(spark, odd_dir):
+    assert_same_rows(P.provider_day_rebuild_plan(spark, odd_dir), R.PROVIDER_DAY_REBUILD_PLAN_SQL,
+                     odd_dir)
+
+
+def test_rebuild_plan_covers_every_changed_fact_row(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/claim_events.parquet")
+    topic = messages.decode_to_bronze(spark.read.parquet(f"{odd_dir}/claim_messages.parquet"),
+                                      keep=["timestamp"])
+    late = topic.where(F.to_date("timestamp") > F.col("submitted_date")).select(*raw.columns)
+    before_silver = silver.silver_claims(raw)
+    after_silver = silver.silver_claims(raw.unionByName(late))
+    day = lambda f: f.select("provider_id", F.col("claim_date").cast("date").alias("claim_date"),
+                             "claims_count", "total_billed", "rolling_7day_avg_billed",
+                             "is_billing_spike")
+    before = day(gold.provider_daily_billing(before_silver))
+    after_fact = gold.provider_daily_billing(after_silver)
+    after = day(after_fact)
+    plan = incremental.rebuild_plan(after_fact, incremental.touched_days(
+        before_silver, after_silver, late.select("claim_id")))
+    keys = lambda df: df.select("provider_id", "claim_date")
+    assert keys(after.exceptAll(before)).exceptAll(keys(plan)).count() == 0
+    gone = keys(before).exceptAll(keys(after))
+    assert gone.exceptAll(keys(plan.where("reason = 'removed'"))).count() == 0
