@@ -1,7 +1,8 @@
 """An unsupervised alternative to the spike rule, and a benchmark of both against fraud labels.
 
 The detector learns what each procedure normally costs from the claims themselves: the median
-billed amount per procedure code, from a bounded-memory quantile sketch. A claim is *high-priced*
+billed amount per procedure code, from a bounded-memory quantile sketch (one row per code, joined
+back without forcing a broadcast: adaptive execution broadcasts it once its size is measured). A claim is *high-priced*
 when it bills more than ``factor`` times its code's learned median. Across all claims this happens
 at a small base rate; a provider-day's anomaly score is how far its count of high-priced claims
 lies above what the base rate predicts for its claim count (a Poisson z-score), and the provider
@@ -15,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.functions.joins import broadcast_if_small
 
 # A claim billed above this multiple of its procedure's learned median price is high-priced.
 PRICE_FACTOR = 3.0
@@ -44,7 +44,7 @@ def claim_price_outliers(silver: DataFrame, factor: float = PRICE_FACTOR,
     The claim-level view of the detector: each row carries the learned median, the code's claim
     count and the claim's price ratio, so an analyst can see which single claims drive a score.
     """
-    prices = broadcast_if_small(learned_prices(silver, min_code_claims))
+    prices = learned_prices(silver, min_code_claims)
     ratio = F.col("billed_amount").cast("double") / F.col("median_price")
     return (silver.where(F.col("billed_amount").isNotNull())
             .join(prices, "procedure_code")
@@ -66,10 +66,12 @@ def provider_anomaly_scores(silver: DataFrame, factor: float = PRICE_FACTOR,
         "provider_id", F.to_date("submitted_at").alias("claim_date"), "procedure_code",
         F.col("billed_amount").cast("double").alias("_amount"))
     prices = learned_prices(silver, min_code_claims, accuracy)
-    scored = (claims.join(broadcast_if_small(prices), "procedure_code", "left")
+    scored = (claims.join(prices, "procedure_code", "left")
               .withColumn("_high", F.coalesce(F.col("_amount") > F.col("median_price") * factor,
                                               F.lit(False)).cast("int")))
-    rate = scored.agg(F.avg("_high")).first()[0] or 0.0
+    # The base rate is a scalar subquery of the same plan: computed once, shuffles shared with the
+    # main query, and nothing but the one number leaves the executors.
+    rate = F.coalesce(scored.agg(F.avg("_high")).scalar(), F.lit(0.0))
     days = (scored.groupBy("provider_id", "claim_date")
             .agg(F.count(F.lit(1)).alias("claims_count"),
                  F.avg("_amount").alias("avg_billed_amount"),

@@ -10,14 +10,15 @@ from claimsight.operators.reporting import spike_rows
 from claimsight.schemas import SILVER_COLUMNS
 
 
-def price_ceiling(catalog: DataFrame) -> float:
-    """The highest legitimate price of any procedure (one number from the small catalogue)."""
-    return catalog.agg(F.max("high_amount")).first()[0]
+def price_ceiling(catalog: DataFrame):
+    """The highest legitimate price of any procedure, as a scalar subquery over the catalogue."""
+    return catalog.agg(F.max("high_amount")).scalar()
 
 
-def over_ceiling_claims(silver: DataFrame, ceiling: float) -> DataFrame:
-    """Claims billed above ``ceiling``; a NULL amount is never above it."""
-    return silver.where(F.col("billed_amount") > F.lit(ceiling)).select(*SILVER_COLUMNS)
+def over_ceiling_claims(silver: DataFrame, ceiling) -> DataFrame:
+    """Claims billed above ``ceiling`` (a number or a scalar column); NULL is never above it."""
+    limit = ceiling if hasattr(ceiling, "alias") else F.lit(ceiling)
+    return silver.where(F.col("billed_amount") > limit).select(*SILVER_COLUMNS)
 
 
 def procedure_ceiling_breaches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
