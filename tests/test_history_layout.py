@@ -110,3 +110,32 @@ def test_scans_prune_and_push_down(spark, odd_dir):
     assert "PartitionFilters: [isnotnull(submitted_date" in plan
     plan = H.claim_lookup(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(claim_id), EqualTo(claim_id," in plan
+
+
+def test_zorder_clustering_keeps_rows_and_orders_files(spark, odd_dir):
+    bronze = I.bronze_append(spark, odd_dir)
+    target = f"{spark.sparkContext.getCheckpointDir()}/zorder-test"
+    layout.cluster_by(bronze, target, column=["provider_id", "procedure_code"], bits=4)
+    out = spark.read.parquet(target).select(bronze.columns)
+    assert out.exceptAll(bronze).count() == 0 and bronze.exceptAll(out).count() == 0
+    buckets = [layout.range_buckets(out, c, bits=4) for c in ["provider_id", "procedure_code"]]
+    z = out.withColumn("z", layout.zorder_value(buckets, bits=4))
+    spans = (z.groupBy("submitted_date", F.col("_metadata.file_path").alias("f"))
+             .agg(F.min("z").alias("lo"), F.max("z").alias("hi")).collect())
+    by_date = {}
+    for r in spans:
+        by_date.setdefault(r.submitted_date, []).append((r.lo, r.hi))
+    for ranges in by_date.values():
+        ranges.sort()
+        for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+            assert hi1 <= lo2
+
+
+def test_zorder_interleaves_bits(spark):
+    df = spark.createDataFrame([(a, b) for a in range(4) for b in range(4)], "a int, b int")
+    got = {(r.a, r.b): r.z for r in df.withColumn(
+        "z", layout.zorder_value([F.col("a"), F.col("b")], bits=2)).collect()}
+    def interleave(a, b):
+        return sum(((a >> i) & 1) << (2 * i) | ((b >> i) & 1) << (2 * i + 1) for i in range(2))
+    assert got == {k: interleave(*k) for k in got}
+    assert sorted(got.values()) == list(range(16))
