@@ -118,3 +118,15 @@ def procedure_aware_spikes(silver: DataFrame, catalog: DataFrame, rows: int = 7,
                                                    F.lit(False)))
             .select("provider_id", "claim_date", "claims_count", "total_billed", "expected_billed",
                     "mix_index", "mix_baseline", "is_mix_spike"))
+
+
+def provider_weekly_rollup(mart: DataFrame) -> DataFrame:
+    """Per provider and ISO week (weeks start on Monday): active days, claims, total billed, spike
+    days and their share of the active days."""
+    week = F.date_trunc("week", F.col("claim_date")).cast("date")
+    return (mart.groupBy("provider_id", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("active_days"),
+                 F.sum("claims_count").alias("claims_count"),
+                 F.sum("total_billed").cast(TOTAL).alias("total_billed"),
+                 F.count_if(F.col("is_billing_spike")).alias("spike_days"))
+            .withColumn("spike_share", F.col("spike_days") / F.col("active_days")))

@@ -46,6 +46,11 @@ def provider_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.provider_series(mart_from(spark, tables_dir))
 
 
+def provider_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and ISO week: active days, claims, total billed and share of spike days."""
+    return reporting.provider_weekly_rollup(mart_from(spark, tables_dir))
+
+
 def persistent_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of two or more consecutive flagged days per provider."""
     return reporting.persistent_spikes(mart_from(spark, tables_dir), min_days=2)

@@ -71,5 +71,6 @@ def serving_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fraud-signal mart, written as a table and read back."""
-    return publish(spark, mart_from(spark, tables_dir), "mart_fraud_signals")
+    """The fraud-signal mart, written as a table and read back as the dashboard's feed, ordered by
+    claim_date (then provider)."""
+    return serving.dashboard_feed(publish(spark, mart_from(spark, tables_dir), "mart_fraud_signals"))

@@ -643,3 +643,12 @@ SELECT provider_id, CAST(claim_date AS DATE) AS claim_date, late_claims,
        CASE WHEN NOT present THEN 'removed' WHEN late_claims > 0 THEN 'late_claims'
             ELSE 'baseline' END AS reason
 FROM windowed WHERE touched_frame"""
+
+
+PROVIDER_WEEKLY_ROLLUP_SQL = f"""{_SIGNALS}
+SELECT provider_id, CAST(date_trunc('week', claim_date) AS DATE) AS week_start,
+       count(*) AS active_days, sum(claims_count) AS claims_count,
+       CAST(sum(total_billed) AS DECIMAL(20,2)) AS total_billed,
+       count(*) FILTER (WHERE is_billing_spike) AS spike_days,
+       count(*) FILTER (WHERE is_billing_spike) / count(*) AS spike_share
+FROM signals GROUP BY 1, 2"""
