@@ -1,7 +1,6 @@
 """Versioned claims, table layout and Bronze jobs against reference SQL and layout properties."""
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Message topic, landing-line checks and the streaming ingest against brute-force references."""
 
 import json
-import math
 from collections import Counter
 
 import pytest
@@ -104,7 +103,6 @@ def test_corrupt_lines_match_brute_force(spark, odd_dir):
 
 
 def test_late_message_dates_match_brute_force(spark, odd_dir):
-    import datetime as dt
     _, rows = duckdb_rows("SELECT value, timezone('UTC', \"timestamp\") FROM claim_messages", odd_dir)
     decoded = spark.createDataFrame([(decode_value(v)[6], ts) for v, ts in rows],
                                     "submitted_at string, ts timestamp")

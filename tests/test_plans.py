@@ -1,7 +1,6 @@
 """Plan properties that matter at scale: partial aggregation before shuffles, NULL keys kept out
 of joins, checked broadcasts, pushed filters and no Python in the hot path."""
 
-from pyspark.sql import functions as F
 
 from claimsight.operators import corrections
 from claimsight.plans import analytics, lakehouse

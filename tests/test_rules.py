@@ -4,7 +4,6 @@ test, including odd rows: NULLs, padded ids, invalid amounts and times)."""
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from claimsight.operators import gold, serving, silver
 from claimsight.schemas import RAW_CLAIM_SCHEMA
