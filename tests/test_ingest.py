@@ -162,3 +162,17 @@ def test_stream_replay_dedup_is_silver_of_messages(spark, odd_dir):
 ], ids=lambda v: v if isinstance(v, str) else "")
 def test_topic_queries_match_reference(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_corrupt_line_rules(spark):
+    from claimsight.sources.jsonl import corrupt_lines
+    # Lines made up for the test: well-formed objects (also with odd fields) and broken ones.
+    good = ['{"claim_id": "a", "billed_amount": "12.5"}', '{"claim_id": 4521, "billed_amount": NaN}',
+            '{"claim_id": {"x": 1}}', '  {"claim_id": "b"}  ', '﻿{"claim_id": "bom"}',
+            '{"claim_id": "c"}\r', '{}', '', '   ']
+    bad = ['{bad', '[]', 'null', '{"claim_id": "a"} trailer', '{"claim_id": "a"', 'claim_id,patient_id',
+           '"text"', '[{"claim_id": "a"}]', '{"claim_id": "a"}{"claim_id": "b"}', '12']
+    lines = good + bad
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    flagged = {r.line for r in corrupt_lines(df).collect()}
+    assert flagged == set(bad)
