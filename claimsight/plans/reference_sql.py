@@ -531,8 +531,8 @@ def _json_field(name: str) -> str:
         return (f"CASE WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
                 f"THEN CAST(json_extract(j, {path}) AS DOUBLE) END AS {name}")
     return (f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) "
-            f"WHEN json_type(j, {path}) <> 'NULL' THEN CAST(json_extract(j, {path}) AS VARCHAR) "
-            f"END AS {name}")
+            f"WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') "
+            f"THEN CAST(json_extract(j, {path}) AS VARCHAR) END AS {name}")
 
 
 _CLAIM_COLUMNS = ", ".join(_json_field(c) for c in

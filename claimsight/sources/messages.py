@@ -18,6 +18,32 @@ from claimsight.sources.tables import with_submitted_date
 DEFAULT_PARTITIONS = 12
 
 
+TEXT_FIELDS = [c for c in CLAIM_FIELDS if c != "billed_amount"]
+
+
+def _claim_columns(text: Column) -> list[Column]:
+    """The seven claim columns read from JSON ``text`` with the fixed claim schema.
+
+    The JSON reader keeps an object or array found in a text field as its JSON text; here such a
+    field is NULL like any other value of the wrong JSON type. Only values that start with a
+    bracket are checked, by reading the field's JSON type from a parsed variant.
+    """
+    data = F.from_json(text, RAW_CLAIM_SCHEMA,
+                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    out = []
+    for c in CLAIM_FIELDS:
+        value = data[c]
+        if c in TEXT_FIELDS:
+            field = F.variant_get(F.try_parse_json(text), f"$.{c}", "variant")
+            kind = F.schema_of_variant(field)
+            nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+            bracketed = value.startswith("{") | value.startswith("[")
+            value = F.when(bracketed & F.coalesce(nested, F.lit(False)), F.lit(None)
+                           .cast("string")).otherwise(value)
+        out.append(value.alias(c))
+    return out
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Message values to the seven flat claim columns; undecodable values give all-NULL rows.
 
@@ -25,19 +51,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ones (nested included) are ignored, a field of the wrong JSON type is NULL on its own, and a
     NULL, empty, malformed or non-object value yields NULL in every column.
     """
-    data = F.from_json(F.col("value").cast("string"), RAW_CLAIM_SCHEMA,
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return messages.select(data.alias("_claim")).select(
-        *[F.col(f"_claim.{c}").alias(c) for c in CLAIM_FIELDS])
+    return messages.select(*_claim_columns(F.col("value").cast("string")))
 
 
 def decode_to_bronze(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decoded claims with the Bronze partition date, optionally keeping message columns."""
-    data = F.from_json(F.col("value").cast("string"), RAW_CLAIM_SCHEMA,
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     keep = keep or []
-    decoded = messages.select(data.alias("_claim"), *keep).select(
-        *[F.col(f"_claim.{c}").alias(c) for c in CLAIM_FIELDS], *keep)
+    decoded = messages.select(*_claim_columns(F.col("value").cast("string")), *keep)
     return with_submitted_date(decoded)
 
 

@@ -176,3 +176,16 @@ def test_corrupt_line_rules(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
     flagged = {r.line for r in corrupt_lines(df).collect()}
     assert flagged == set(bad)
+
+
+def test_decode_field_types(spark):
+    # Message values made up for the test.
+    values = [b'{"claim_id": {"x": 1}, "patient_id": [1, 2], "provider_id": "{kept}", '
+              b'"procedure_code": 99213, "billed_amount": "12.5", "submitted_at": null}',
+              b'{"claim_id": "c1", "billed_amount": NaN, "provider_id": {"n": 1}}',
+              b'[]', b'{bad', None]
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    rows = [tuple(r) for r in messages.decode_messages(df).collect()]
+    assert rows[0] == (None, None, "{kept}", "99213", None, None, None)
+    assert rows[1][0] == "c1" and rows[1][5] != rows[1][5]
+    assert rows[2] == rows[3] == rows[4] == (None,) * 7
