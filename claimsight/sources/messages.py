@@ -21,27 +21,34 @@ DEFAULT_PARTITIONS = 12
 TEXT_FIELDS = [c for c in CLAIM_FIELDS if c != "billed_amount"]
 
 
-def _claim_columns(text: Column) -> list[Column]:
-    """The seven claim columns read from JSON ``text`` with the fixed claim schema.
+def _decode_claims(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """The seven claim columns read from each message's JSON value with the fixed claim schema.
 
     The JSON reader keeps an object or array found in a text field as its JSON text; here such a
-    field is NULL like any other value of the wrong JSON type. Only values that start with a
-    bracket are checked, by reading the field's JSON type from a parsed variant.
+    field is NULL like any other value of the wrong JSON type. The field's JSON type is read from
+    a parsed variant, and that second parse runs only for the rare messages in which some text
+    field starts with a bracket. The value is parsed once, in its own projection, so the checks
+    that follow only read fields of the parsed struct.
     """
+    text = F.col("value").cast("string")
     data = F.from_json(text, RAW_CLAIM_SCHEMA,
                        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    parsed = messages.select(data.alias("_claim"), text.alias("_text"), *keep)
+    bracketed = {c: F.col(f"_claim.{c}").startswith("{") | F.col(f"_claim.{c}").startswith("[")
+                 for c in TEXT_FIELDS}
+    suspect = F.lit(False)
+    for flag in bracketed.values():
+        suspect = suspect | F.coalesce(flag, F.lit(False))
+    variant = F.when(suspect, F.try_parse_json(F.col("_text")))
     out = []
     for c in CLAIM_FIELDS:
-        value = data[c]
+        value = F.col(f"_claim.{c}")
         if c in TEXT_FIELDS:
-            field = F.variant_get(F.try_parse_json(text), f"$.{c}", "variant")
-            kind = F.schema_of_variant(field)
-            nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-            bracketed = value.startswith("{") | value.startswith("[")
-            value = F.when(bracketed & F.coalesce(nested, F.lit(False)), F.lit(None)
-                           .cast("string")).otherwise(value)
+            kind = F.schema_of_variant(F.variant_get(variant, f"$.{c}", "variant"))
+            nested = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+            value = F.when(bracketed[c] & nested, F.lit(None).cast("string")).otherwise(value)
         out.append(value.alias(c))
-    return out
+    return parsed.select(*out, *keep)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -51,14 +58,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ones (nested included) are ignored, a field of the wrong JSON type is NULL on its own, and a
     NULL, empty, malformed or non-object value yields NULL in every column.
     """
-    return messages.select(*_claim_columns(F.col("value").cast("string")))
+    return _decode_claims(messages, [])
 
 
 def decode_to_bronze(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decoded claims with the Bronze partition date, optionally keeping message columns."""
-    keep = keep or []
-    decoded = messages.select(*_claim_columns(F.col("value").cast("string")), *keep)
-    return with_submitted_date(decoded)
+    return with_submitted_date(_decode_claims(messages, list(keep or [])))
 
 
 def encode_messages(claims: DataFrame) -> DataFrame:
