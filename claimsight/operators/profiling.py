@@ -1,8 +1,8 @@
-"""Approximate provider and procedure profiles that stay cheap at any scale.
+"""Provider and procedure profiles that stay cheap at any scale.
 
-Both use sketches with bounded memory per group (HyperLogLog++ and a quantile summary), merged
-map-side before the shuffle, so a provider or procedure holding a large share of the claims costs
-no more memory than any other.
+Distinct patients per provider are counted from distinct (provider, patient) pairs (or, as an
+option, with HyperLogLog++ sketches); price quantiles use a bounded-memory quantile summary merged
+map-side, so a procedure holding a large share of the claims costs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -11,11 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_patients(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per provider: exact claim count and an estimate of distinct patients (relative error ``rsd``)."""
+def approx_distinct_patients(silver: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Per provider: exact claim count and the number of distinct patients.
+
+    ``method="exact"`` (the default) counts distinct (provider, patient) pairs in two shuffles: the
+    first is keyed by the pair, so even a provider holding a large share of the claims spreads over
+    all tasks, and duplicates are dropped map-side before it; the second moves one partial count
+    per provider and task. ``method="sketch"`` uses HyperLogLog++ with relative error ``rsd``
+    instead: fixed memory per provider, but each map task ships a sketch of about 2^14 registers
+    per provider it sees, which costs more than the pairs unless providers have very many
+    patients per task.
+    """
+    if method == "sketch":
+        patients = F.approx_count_distinct("patient_id", rsd)
+    elif method == "exact":
+        patients = F.count_distinct("patient_id")
+    else:
+        raise ValueError(f"unknown method {method!r}")
     return (silver.groupBy("provider_id")
-            .agg(F.count(F.lit(1)).alias("claims"),
-                 F.approx_count_distinct("patient_id", rsd).alias("approx_patients")))
+            .agg(F.count(F.lit(1)).alias("claims"), patients.alias("approx_patients")))
 
 
 def procedure_price_quantiles(silver: DataFrame, quantiles=(0.5, 0.9, 0.99),

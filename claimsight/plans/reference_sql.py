@@ -652,3 +652,8 @@ SELECT provider_id, CAST(date_trunc('week', claim_date) AS DATE) AS week_start,
        count(*) FILTER (WHERE is_billing_spike) AS spike_days,
        count(*) FILTER (WHERE is_billing_spike) / count(*) AS spike_share
 FROM signals GROUP BY 1, 2"""
+
+# Distinct patients are counted exactly (a count well inside any estimate's error bound).
+APPROX_DISTINCT_PATIENTS_SQL = f"""{WITH_SILVER}
+SELECT provider_id, count(*) AS claims, count(DISTINCT patient_id) AS approx_patients
+FROM silver GROUP BY provider_id"""

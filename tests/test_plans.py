@@ -28,10 +28,23 @@ def test_catalogue_is_broadcast_after_a_size_check(spark, small_dir):
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
 
 
-def test_distinct_patients_use_a_sketch(spark, small_dir):
+def test_distinct_patients_shuffle_on_the_pair_first(spark, small_dir):
     plan = plan_of(analytics.approx_distinct_patients(spark, small_dir))
-    assert "approx_count_distinct" in plan or "HyperLogLogPlusPlus" in plan.replace(" ", "")
+    assert "Exchange hashpartitioning(provider_id#" in plan
     assert "collect_set" not in plan and "collect_list" not in plan
+    pair = [line for line in plan.splitlines() if "Exchange hashpartitioning(provider_id" in line
+            and "patient_id" in line]
+    assert pair, plan
+
+
+def test_distinct_patients_sketch_within_bound(spark, odd_dir):
+    from claimsight.operators import profiling, silver
+    claims = silver.silver_claims(spark.read.parquet(f"{odd_dir}/claim_events.parquet"))
+    exact = {r.provider_id: r.approx_patients for r in profiling.approx_distinct_patients(claims).collect()}
+    sketch = profiling.approx_distinct_patients(claims, method="sketch").collect()
+    for r in sketch:
+        bound = 1 if exact[r.provider_id] < 20 else 0.05 * exact[r.provider_id]
+        assert abs(r.approx_patients - exact[r.provider_id]) <= bound
 
 
 def test_models_prune_columns_at_the_scan(spark, small_dir):
