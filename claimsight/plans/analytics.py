@@ -159,8 +159,11 @@ def serving_checks(mart: DataFrame) -> list[Check]:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eleven declared tests over the stored Gold tables and mart, as one report."""
-    silver = silver_from(spark, tables_dir)
+    """The eleven declared tests over the stored Gold tables and mart, as one report.
+
+    Silver is written once and read by both Gold tables, so claims are deduplicated once.
+    """
+    silver = publish(spark, silver_from(spark, tables_dir), "stg_claims__submitted")
     dim = publish(spark, gold.dim_providers(silver), "dim_providers")
     fact = publish(spark, gold.provider_daily_billing(silver), "fct_provider_daily_billing")
     mart = publish(spark, serving.fraud_signals(serving.serving_billing(fact)), "mart_fraud_signals")
