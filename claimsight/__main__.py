@@ -13,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from claimsight.plans import analytics, history, ingest, lakehouse, modeling, pipeline
 from claimsight.session import build_session
 
@@ -51,13 +53,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         print(f"unknown job {args.job!r}; try 'python -m claimsight list'", file=sys.stderr)
         return 2
+    existing = SparkSession.getActiveSession()
     spark = build_session(app_name=f"claimsight-{args.job}", master=args.master)
     result = available[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
