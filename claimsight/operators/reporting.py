@@ -130,3 +130,26 @@ def provider_weekly_rollup(mart: DataFrame) -> DataFrame:
                  F.sum("total_billed").cast(TOTAL).alias("total_billed"),
                  F.count_if(F.col("is_billing_spike")).alias("spike_days"))
             .withColumn("spike_share", F.col("spike_days") / F.col("active_days")))
+
+
+def provider_spike_recurrence(mart: DataFrame) -> DataFrame:
+    """Per provider with spike days: weeks with spikes, the longest run of consecutive such weeks,
+    and the first and last of them, to tell one-off spikes from a recurring billing pattern.
+
+    Gaps and islands over ISO weeks: a week's start minus 7 times its rank among the provider's
+    spike weeks is constant along a run of consecutive weeks. The window holds one row per
+    provider and week.
+    """
+    weeks = (spike_rows(mart)
+             .select("provider_id", F.date_trunc("week", F.col("claim_date")).cast("date").alias("week"))
+             .distinct())
+    rank = F.row_number().over(Window.partitionBy("provider_id").orderBy("week"))
+    runs = (weeks.withColumn("_run", F.date_sub(F.col("week"), (rank * 7).cast("int")))
+            .groupBy("provider_id", "_run").agg(F.count(F.lit(1)).alias("_weeks")))
+    longest = runs.groupBy("provider_id").agg(F.max("_weeks").alias("longest_run_weeks"))
+    totals = weeks.groupBy("provider_id").agg(F.count(F.lit(1)).alias("spike_weeks"),
+                                              F.min("week").alias("first_spike_week"),
+                                              F.max("week").alias("last_spike_week"))
+    return (totals.join(longest, "provider_id")
+            .select("provider_id", "spike_weeks", "longest_run_weeks", "first_spike_week",
+                    "last_spike_week"))

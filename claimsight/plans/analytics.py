@@ -51,6 +51,11 @@ def provider_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reporting.provider_weekly_rollup(mart_from(spark, tables_dir))
 
 
+def provider_spike_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider: weeks with spike days and the longest run of consecutive such weeks."""
+    return reporting.provider_spike_recurrence(mart_from(spark, tables_dir))
+
+
 def persistent_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of two or more consecutive flagged days per provider."""
     return reporting.persistent_spikes(mart_from(spark, tables_dir), min_days=2)

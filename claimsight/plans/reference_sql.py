@@ -657,3 +657,19 @@ FROM signals GROUP BY 1, 2"""
 APPROX_DISTINCT_PATIENTS_SQL = f"""{WITH_SILVER}
 SELECT provider_id, count(*) AS claims, count(DISTINCT patient_id) AS approx_patients
 FROM silver GROUP BY provider_id"""
+
+
+PROVIDER_SPIKE_RECURRENCE_SQL = f"""{_SIGNALS},
+weeks AS (SELECT DISTINCT provider_id, CAST(date_trunc('week', claim_date) AS DATE) AS week
+          FROM signals WHERE is_billing_spike),
+runs AS (
+    SELECT provider_id,
+           week - CAST(7 * row_number() OVER (PARTITION BY provider_id ORDER BY week) AS INTEGER) AS grp
+    FROM weeks
+),
+longest AS (SELECT provider_id, max(n) AS longest_run_weeks
+            FROM (SELECT provider_id, grp, count(*) AS n FROM runs GROUP BY 1, 2) GROUP BY 1)
+SELECT w.provider_id, count(*) AS spike_weeks, max(l.longest_run_weeks) AS longest_run_weeks,
+       min(w.week) AS first_spike_week, max(w.week) AS last_spike_week
+FROM weeks w JOIN longest l ON l.provider_id = w.provider_id
+GROUP BY w.provider_id"""

@@ -15,6 +15,7 @@ JOBS = [
     ("provider_series", A.provider_series, R.PROVIDER_SERIES_SQL),
     ("persistent_spikes", A.persistent_spikes, R.PERSISTENT_SPIKES_SQL),
     ("provider_weekly_rollup", A.provider_weekly_rollup, R.PROVIDER_WEEKLY_ROLLUP_SQL),
+    ("provider_spike_recurrence", A.provider_spike_recurrence, R.PROVIDER_SPIKE_RECURRENCE_SQL),
     ("spike_procedure_mix", A.spike_procedure_mix, R.SPIKE_PROCEDURE_MIX_SQL),
     ("provider_enrich", A.provider_enrich, R.PROVIDER_ENRICH_SQL),
     ("procedure_aware_spikes", A.procedure_aware_spikes, R.PROCEDURE_AWARE_SPIKES_SQL),
