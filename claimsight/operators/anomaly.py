@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsight.functions.joins import broadcast_if_small
+
 
 # A claim billed above this multiple of its procedure's learned median price is high-priced.
 PRICE_FACTOR = 3.0
@@ -37,6 +39,28 @@ def learned_prices(silver: DataFrame, min_code_claims: int = MIN_CODE_CLAIMS,
             .where(F.col("code_claims") >= min_code_claims))
 
 
+def procedure_drift(silver: DataFrame, catalog: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per catalogued procedure and ISO week: claims, the median billed amount learned from them,
+    the catalogue's range, and whether the median left that range.
+
+    A median outside [low_amount, high_amount] in some week points at a catalogue price that no
+    longer matches billing (or at inflated billing concentrated on one code). The catalogue is
+    small and checked before it is broadcast; medians come from bounded-memory sketches.
+    """
+    ranges = broadcast_if_small(catalog.select("procedure_code", "low_amount", "high_amount"))
+    weekly = (silver.where(F.col("billed_amount").isNotNull() & F.col("submitted_at").isNotNull())
+              .join(ranges, "procedure_code")
+              .groupBy("procedure_code",
+                       F.date_trunc("week", "submitted_at").cast("date").alias("week_start"),
+                       "low_amount", "high_amount")
+              .agg(F.count(F.lit(1)).alias("claims"),
+                   F.percentile_approx(F.col("billed_amount").cast("double"), 0.5, accuracy)
+                   .alias("median_price")))
+    outside = (F.col("median_price") < F.col("low_amount")) | (F.col("median_price") > F.col("high_amount"))
+    return weekly.select("procedure_code", "week_start", "claims", "median_price", "low_amount",
+                         "high_amount", outside.alias("is_drifting"))
+
+
 def claim_price_outliers(silver: DataFrame, factor: float = PRICE_FACTOR,
                          min_code_claims: int = MIN_CODE_CLAIMS) -> DataFrame:
     """Claims billed above ``factor`` times their procedure's learned median price.

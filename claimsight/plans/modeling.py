@@ -41,3 +41,9 @@ def detector_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def claim_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver claims billed above three times their procedure's learned median price."""
     return anomaly.claim_price_outliers(silver_from(spark, tables_dir))
+
+
+def procedure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogued procedure and week: learned median price against the catalogue range."""
+    catalog = source_table(spark, tables_dir, "procedure_catalog")
+    return anomaly.procedure_drift(silver_from(spark, tables_dir), catalog)

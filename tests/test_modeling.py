@@ -86,3 +86,27 @@ def test_claim_price_outliers_against_exact_medians(spark, odd_dir):
         elif r.a <= anomaly.PRICE_FACTOR * lows:
             assert r.claim_id not in got
     assert all(row.price_ratio > anomaly.PRICE_FACTOR for row in got.values())
+
+
+def test_procedure_drift_medians_have_allowed_ranks(spark, odd_dir):
+    from claimsight.operators import silver
+    claims = silver.silver_claims(spark.read.parquet(f"{odd_dir}/claim_events.parquet"))
+    catalog = spark.read.parquet(f"{odd_dir}/procedure_catalog.parquet")
+    got = anomaly.procedure_drift(claims, catalog).collect()
+    prices = {r.procedure_code: (r.low_amount, r.high_amount) for r in catalog.collect()}
+    rows = (claims.where(F.col("billed_amount").isNotNull() & F.col("submitted_at").isNotNull())
+            .select("procedure_code", F.date_trunc("week", "submitted_at").cast("date").alias("w"),
+                    F.col("billed_amount").cast("double").alias("a")).collect())
+    groups = {}
+    for r in rows:
+        if r.procedure_code in prices:
+            groups.setdefault((r.procedure_code, r.w), []).append(r.a)
+    assert len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[(r.procedure_code, r.week_start)])
+        n = len(values)
+        assert r.claims == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.median_price]
+        assert any(abs(k - 0.5 * n) <= 0.01 * n + 1 for k in ranks)
+        low, high = prices[r.procedure_code]
+        assert r.is_drifting == (r.median_price < low or r.median_price > high)
