@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import decontamination, mixing, pii
+from claimsight.llm import decontamination, mixing, near_duplicates, pii
 from claimsight.llm.texts import read
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -41,3 +41,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.size(leaks["items"]).cast("long").alias("n_items"),
                     F.sha2(F.array_join(leaks["items"], ","), 256).alias("items_sha256"),
                     (hit > 0).alias("contaminated")))
+
+
+def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by two-word shingles, and the document kept of each."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.group(docs, shingle=2).select("doc_id", "copies.*")
