@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import decontamination, mixing, near_duplicates, pii
-from claimsight.llm.texts import read
+from claimsight.llm import decontamination, mixing, near_duplicates, pii, toxicity
+from claimsight.llm.texts import fold, read
 
 SOURCE_WEIGHTS = [3, 1, 2]
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -47,3 +47,12 @@ def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by two-word shingles, and the document kept of each."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.group(docs, shingle=2).select("doc_id", "copies.*")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    index = toxicity.learn(docs, read(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0))
+    score = F.col("toxicity")["score"]
+    return toxicity.score(docs, index).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
+                                              score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
