@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import decontamination, mixing, near_duplicates, pii, toxicity
+from claimsight.llm import decontamination, embeddings, languages, mixing, near_duplicates, pii, tokens, toxicity
 from claimsight.llm.texts import fold, read
 
 SOURCE_WEIGHTS = [3, 1, 2]
+TOKEN_LIMIT = 512
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
@@ -56,3 +60,28 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.col("toxicity")["score"]
     return toxicity.score(docs, index).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
                                               score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those whose language is known."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = languages.identify(docs.drop("lang"), languages.learn(docs.where(fold("doc_id", 5) != 0)))
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
+                        F.col("language")["language"].alias("lang_pred"), F.col("language")["score"].alias("score"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed the context limit.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one named by TOKENIZER_DIR.
+    """
+    vocabulary = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    docs = tokens.count(read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, and the vector kept of each."""
+    rows = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return embeddings.group(rows).select("vec_id", "copies.*")
