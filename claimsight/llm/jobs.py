@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import decontamination, embeddings, languages, mixing, near_duplicates, pii, tokens, toxicity
+from claimsight.llm import decontamination, embeddings, language_model, languages, mixing, near_duplicates, pii, tokens, toxicity
 from claimsight.llm.texts import fold, read
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -85,3 +85,14 @@ def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings, and the vector kept of each."""
     rows = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return embeddings.group(rows).select("vec_id", "copies.*")
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of every document, from a language model of six sevenths of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    model = language_model.learn(docs.where(~held_out))
+    f = F.col("fluency")
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), f["n_tokens"].alias("n_tokens"), f["n_known"].alias("n_known"),
+        F.lit(model.total).cast("long").alias("train_tokens"), f["base_score"].alias("base_score"), f["score"].alias("score"))
