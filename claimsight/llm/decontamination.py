@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_WORDS = 10
+WINDOWWORD_BYTES = 10
 # Windows compared at once. More items are worked through in blocks of this size.
 BLOCK_WINDOWS = 200_000
 # Words are digits, a to z and everything beyond ASCII, after A to Z are lower-cased.
-_WORDS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 RESULT = "struct<n_words:long,ranges:array<struct<start:int,end:int>>,items:array<string>>"
 
 
 def words(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().translate(_WORDS).split()
+    return (text or b"").lower().translate(WORD_BYTES).split()
 
 
 def _blocks(items: DataFrame, item: str, text: str, n: int) -> Iterator[dict[tuple, set]]:
@@ -88,7 +88,7 @@ def _search(found: list[bytes], index: dict[bytes, list], ranges: list[dict], it
 
 
 def find(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-         window: int = WINDOW_WORDS, output: str = "leaks") -> DataFrame:
+         window: int = WINDOWWORD_BYTES, output: str = "leaks") -> DataFrame:
     """Add ``output``: n_words, the ranges of words that repeat a window of an item, and those items.
 
     Ranges count words from 0, end exclusive, and don't overlap. An item shorter than the window is

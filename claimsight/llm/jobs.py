@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import decontamination, embeddings, language_model, languages, mixing, near_duplicates, pii, tokens, toxicity
+from claimsight.llm import (decontamination, embeddings, language_model, languages, licenses, mixing,
+                            near_duplicates, pii, tokens, toxicity)
 from claimsight.llm.texts import fold, read
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -96,3 +97,11 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), f["n_tokens"].alias("n_tokens"), f["n_known"].alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"), f["base_score"].alias("base_score"), f["score"].alias("score"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document: how many, which licences, and where."""
+    found = F.col("licenses")
+    return (licenses.find(read(spark, tables_dir, "documents").select("doc_id", "text"))
+            .select("doc_id", F.size(found).cast("long").alias("n_notices"),
+                    F.array_sort(F.array_distinct(found["license"])).alias("license_ids"), "licenses"))
