@@ -6,30 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges between groups, given each node's group (old, new); nodes without one stay."""
+    for end, other in (("a", "b"), ("b", "a")):
+        edges = (edges.join(names, F.col(end) == F.col("old"), "left")
+                 .select(F.coalesce("new", end).alias(end), other))
+    return edges.where("a <> b").distinct().checkpoint()
+
+
+def connected_components(edges: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node of an edge table (a, b) of longs.
 
-    The component's number is the node that its other nodes were merged into, not the smallest.
-    In each round every node joins the neighbour (or itself) that comes first in an order drawn
-    anew for that round, and links inside merged groups disappear. Random orders shrink chains and
-    stars alike by a constant factor, so rounds grow with the logarithm of the number of nodes.
-    Each round is written to the checkpoint folder, which keeps plans short and survives lost
+    ``known`` may hold components found from other edges, which these edges then join. A component's
+    number is one of its nodes, not always the smallest. In each round every node joins the neighbour
+    (or itself) that comes first in some order, and links inside merged groups disappear. The first
+    order is that of the numbers, which settles stars around their smallest node at once. Later ones
+    are random and shrink chains and stars alike, so rounds grow with the logarithm of the number of
+    nodes. Each round is written to the checkpoint folder, which keeps plans short and survives lost
     executors.
     """
-    edges = edges.where("a <> b").select("a", "b").distinct().checkpoint()
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    found = nodes.withColumn("component", F.col("node"))
+    edges = edges.where("a <> b").select("a", "b")
+    found = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    if known is None:
+        edges = edges.distinct().checkpoint()
+    else:
+        found = known.union(found.join(known, "node", "left_anti"))
+        edges = _renamed(edges, known.toDF("old", "new"))
     salt = 0
     while not edges.isEmpty():
-        salt += 1
-        order = lambda c: F.xxhash64(c, F.lit(salt))
+        order = lambda c: F.xxhash64(c, F.lit(salt)) if salt else F.col(c)
         both = edges.union(edges.select("b", "a"))
         first = both.groupBy("a").agg(F.min(F.struct(order("b").alias("o"), F.col("b").alias("n"))).alias("m"))
         own = F.struct(order("a").alias("o"), F.col("a").alias("n"))
         joined = first.select(F.col("a").alias("old"), F.least("m", own)["n"].alias("new")).checkpoint()
         found = (found.join(joined, F.col("component") == F.col("old"), "left")
                  .select("node", F.coalesce("new", "component").alias("component")).checkpoint())
-        edges = (edges.join(joined, F.col("a") == F.col("old")).select(F.col("new").alias("a"), "b")
-                 .join(joined, F.col("b") == F.col("old")).select("a", F.col("new").alias("b"))
-                 .where("a <> b").distinct().checkpoint())
+        edges = _renamed(edges, joined)
+        salt += 1
     return found

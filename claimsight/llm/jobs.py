@@ -51,7 +51,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by two-word shingles, and the document kept of each."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return near_duplicates.group(docs, shingle=2).select("doc_id", "copies.*")
+    return near_duplicates.summary(docs, shingle=2)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Near-duplicate texts: MinHash bands propose pairs, odd sketches sift them, full sets decide.
 
-Texts with equal sets of shingles form a class, and only classes are compared, so exact copies cost
-nothing. Classes that share a band of MinHash values are candidates. In every such bucket all
+Equal texts form a class, and only classes are compared, so exact copies cost nothing. Classes that share a band of MinHash values are candidates. In every such bucket all
 classes are first compared with one of them, the pivot. What that leaves unconnected is compared
 with the whole bucket. Together this tests every pair in a bucket that could join two groups,
 without listing the pairs inside a group of copies.
@@ -12,7 +11,6 @@ in which two sketches differ estimate how many values differ, most precisely for
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,11 +45,6 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(parts)
 
 
-def _name(found: np.ndarray) -> int:
-    """The set's 64-bit name. Equal sets have equal names."""
-    return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "big", signed=True)
-
-
 def _signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The set's band keys and its odd sketch."""
     low = found.astype(np.uint32)
@@ -72,27 +65,16 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield shingles(words[start:end], size)
 
 
-def _named(size: int):
-    """A text's number of shingles and the name of their set, NULL if it is empty."""
-    kind = pa.struct([("n", pa.int64()), ("name", pa.int64())])
-
-    @F.arrow_udf("struct<n:long,name:long>")
-    def named(texts: pa.Array) -> pa.Array:
-        return pa.array([{"n": len(s), "name": _name(s) if len(s) else None} for s in _sets(texts, size)], kind)
-
-    return named
-
-
 def _described(size: int):
-    """The name, band keys and odd sketch of a text's set, NULL if it is empty."""
-    kind = pa.struct([("name", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+    """The size, band keys and odd sketch of a text's set."""
+    kind = pa.struct([("n", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<name:long,bands:array<long>,sketch:array<long>>")
+    @F.arrow_udf("struct<n:long,bands:array<long>,sketch:array<long>>")
     def described(texts: pa.Array) -> pa.Array:
         out = []
         for found in _sets(texts, size):
             bands, sketch = _signature(found) if len(found) else (None, None)
-            out.append({"name": _name(found) if len(found) else None, "bands": bands, "sketch": sketch})
+            out.append({"n": len(found), "bands": bands, "sketch": sketch})
         return pa.array(out, kind)
 
     return described
@@ -132,28 +114,27 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str,
     near = (pairs.join(sketches.toDF("a", "_a"), "a").join(sketches.toDF("b", "_b"), "b")
             .where(_differ(F.col("_a"), F.col("_b")) <= _most_differing(percent)).select("a", "b").checkpoint())
     wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    value = F.col(text).cast("binary")
-    texts = (docs.where(F.col(text).isNotNull()).select(_named(shingle)(value)["name"].alias("node"), value.alias("text"))
+    texts = (docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("text"))
              .join(broadcast_if_small(wanted), "node").dropDuplicates(["node"]).checkpoint())
     return (near.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b")
             .where(_similar(shingle, percent)("_a", "_b")).select("a", "b").checkpoint())
 
 
-def _links(classes: DataFrame, percent: int, confirm) -> DataFrame:
-    """Links (a, b) between classes that connect all classes which candidates can connect."""
+def _parts(classes: DataFrame, percent: int, confirm) -> DataFrame:
+    """The component of every class that is linked with another."""
     bands = classes.select("node", F.explode("bands").alias("bucket"))
     shared = (bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
               .where("pivot <> last").drop("last"))
     members = bands.join(shared, "bucket").checkpoint()
-    links = confirm(members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    parts = connected_components(links)
+    parts = connected_components(confirm(
+        members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
     part = lambda node: F.coalesce("component", node)
     members = (members.join(parts, "node", "left").withColumn("part", part("node")).drop("component")
                .join(parts.withColumnRenamed("node", "pivot"), "pivot", "left")
                .withColumn("pivot_part", part("pivot")).drop("component").checkpoint())
     apart = members.where("part <> pivot_part")
     if apart.isEmpty():
-        return links
+        return parts
     sketches = classes.select("node", "sketch")
     apart = apart.join(sketches, "node").select("bucket", F.struct("node", "part", "sketch").alias("x"))
     others = (members.where("node <> pivot").join(apart.select("bucket").distinct(), "bucket", "left_semi")
@@ -162,12 +143,41 @@ def _links(classes: DataFrame, percent: int, confirm) -> DataFrame:
     pairs = (apart.join(others, "bucket")
              .where((x["part"] != y["part"]) & (_differ(x["sketch"], y["sketch"]) <= _most_differing(percent)))
              .select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b")).distinct())
-    return links.union(confirm(pairs))
+    return connected_components(confirm(pairs), parts)
+
+
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's key, number of shingles and class (node); and the smallest key of the classes that
+    have copies or links."""
+    small_batches(docs.sparkSession)
+    rows = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("node"),
+                        _described(shingle)(F.col(text).cast("binary")).alias("d"))
+            .select("key", "node", "d.n", "d.bands", "d.sketch").checkpoint())
+    worded = rows.where("n > 0")
+    keys = worded.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    classes = worded.dropDuplicates(["node"]).select("node", "bands", "sketch").checkpoint()
+    parts = _parts(classes, percent, lambda pairs: _confirmed(pairs, classes, docs, text, shingle, percent))
+    least = keys.join(parts, "node").groupBy("component").agg(F.min("key").alias("component_id"))
+    groups = (parts.join(least, "component").select("node", "component_id")
+              .union(keys.where("copies > 1").join(parts, "node", "left_anti").select("node", "key")))
+    return rows.select("key", "n", "node"), groups.select(F.struct("node", "component_id").alias("_group")).checkpoint()
+
+
+def _chosen(key: Column) -> list[Column]:
+    first = F.coalesce(F.col("_group")["component_id"], key)
+    return [first.alias("component_id"), F.coalesce(first == key, first.isNull()).alias("kept")]
+
+
+def summary(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """A row for each document: its key, n_shingles, component_id and kept, as ``group`` finds them."""
+    rows, groups = _grouped(docs, key, text, shingle, percent)
+    return (rows.join(broadcast_if_small(groups), F.col("node") == F.col("_group")["node"], "left")
+            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), *_chosen(F.col("key"))))
 
 
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80,
           output: str = "copies") -> DataFrame:
-    """Add ``output``: n_shingles, component_id and kept, for groups of near-duplicate texts.
+    """Add ``output``: component_id and kept, for groups of near-duplicate texts.
 
     Two texts are linked if their sets of ``shingle``-word shingles share at least ``percent`` per
     cent of their union; texts with fewer words have one shingle. ``component_id`` is the smallest
@@ -176,21 +186,6 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int
     candidates are confirmed on the full sets; a pair at the threshold is overlooked with the
     probability stated at BANDS, a more similar one with less.
     """
-    small_batches(docs.sparkSession)
-    value = F.col(text).cast("binary")
-    rows = (docs.select(F.col(key).alias("key"), _described(shingle)(value).alias("d"))
-            .select("key", F.col("d.name").alias("node"), "d.bands", "d.sketch").where("node is not null").checkpoint())
-    keys = rows.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    classes = rows.dropDuplicates(["node"]).select("node", "bands", "sketch").checkpoint()
-    confirm = lambda pairs: _confirmed(pairs, classes, docs, text, shingle, percent)
-    parts = connected_components(_links(classes, percent, confirm))
-    linked = keys.join(parts, "node").groupBy("component").agg(F.min("key").alias("component_id"))
-    groups = (parts.join(linked, "component").select("node", "component_id")
-              .union(keys.where("copies > 1").join(parts, "node", "left_anti").select("node", "key")))
-    groups = groups.select(F.struct("node", "component_id").alias("_group")).checkpoint()
-    own, first = F.col(output), F.coalesce(F.col("_group")["component_id"], F.col(key))
-    return (docs.withColumn(output, _named(shingle)(value))
-            .join(broadcast_if_small(groups), own["name"] == F.col("_group")["node"], "left")
-            .withColumn(output, F.struct(own["n"].alias("n_shingles"), first.alias("component_id"),
-                                         F.coalesce(first == F.col(key), first.isNull()).alias("kept")))
-            .drop("_group"))
+    _, groups = _grouped(docs, key, text, shingle, percent)
+    return (docs.join(broadcast_if_small(groups), F.xxhash64(text) == F.col("_group")["node"], "left")
+            .withColumn(output, F.struct(*_chosen(F.col(key)))).drop("_group"))

@@ -49,7 +49,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-_FORTH, _INVERSE = _powers(_STEP, 2 * GROUP_BYTES), _powers(_BACK, 2 * GROUP_BYTES)
+_FORTH, _INVERSE = _powers(_STEP, GROUP_BYTES + (1 << 17)), _powers(_BACK, GROUP_BYTES + (1 << 17))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -48,9 +48,11 @@ def test_groups_of_edited_copies(spark):
     docs = spark.createDataFrame([(d, t, "x") for d, t in texts.items()], "doc_id long, text string, node string")
     for n in (2, 5):
         least, sizes = plain(texts, n)
-        rows = near_duplicates.group(docs, shingle=n).collect()
-        assert {r.doc_id: (r.copies.n_shingles, r.copies.component_id, r.copies.kept) for r in rows} == {
+        rows = near_duplicates.summary(docs, shingle=n).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
             d: (sizes[d], least[d], least[d] == d) for d in texts}
+    rows = near_duplicates.group(docs).collect()
+    assert {r.doc_id: tuple(r.copies) for r in rows} == {d: (least[d], least[d] == d) for d in texts}
 
 
 def test_repeated_and_missing_keys_and_empty_table(spark):
@@ -76,3 +78,11 @@ def test_components_of_chains_stars_and_loops(spark):
     least = smallest(nodes, [x for x in links if 300 not in x])
     assert set(found) == nodes
     assert len({(found[n], least[n]) for n in nodes}) == len(set(found.values())) == 3
+
+
+def test_edges_join_known_components(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    known = connected_components(table([(1, 2), (3, 4), (5, 6)]))
+    found = {r.node: r.component for r in connected_components(table([(2, 3), (6, 7), (8, 9)]), known).collect()}
+    assert len({found[n] for n in (1, 2, 3, 4)}) == len({found[n] for n in (5, 6, 7)}) == 1
+    assert set(found) == set(range(1, 10)) and len(set(found.values())) == 3
