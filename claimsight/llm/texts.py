@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.session import shared_root
 from claimsight.sources.tables import source_table
 
 # Rows sent to a Python worker at once. Documents may be long, so batches are small.
@@ -27,6 +28,8 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
+    """Keep batches small, and make sure that there is a folder for checkpoints."""
+    shared_root(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
