@@ -13,7 +13,7 @@ from claimsight.schemas import AMOUNT
 
 # ISO-8601 shapes accepted for submitted_at: a bare date, or a date and time joined by 'T' or a
 # space, with an optional fraction of a second and an optional 'Z' or +HH:MM / -HH:MM offset.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,8 +1,8 @@
 """An unsupervised alternative to the spike rule, and a benchmark of both against fraud labels.
 
 The detector learns what each procedure normally costs from the claims themselves: the median
-billed amount per procedure code, from a bounded-memory quantile sketch (one row per code, joined
-back without forcing a broadcast: adaptive execution broadcasts it once its size is measured). A claim is *high-priced*
+billed amount per procedure code, from a bounded-memory quantile sketch. The learned prices, one row
+per code, are stored first, so that joining them back moves no claims while the table is small. A claim is *high-priced*
 when it bills more than ``factor`` times its code's learned median. Across all claims this happens
 at a small base rate; a provider-day's anomaly score is how far its count of high-priced claims
 lies above what the base rate predicts for its claim count (a Poisson z-score), and the provider
@@ -17,26 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.joins import broadcast_if_small
+from claimsight.session import new_workdir
 
 
 # A claim billed above this multiple of its procedure's learned median price is high-priced.
 PRICE_FACTOR = 3.0
-# Procedure codes with fewer claims than this have no learned price (nothing is judged high).
-MIN_CODE_CLAIMS = 20
-# Provider flag: Poisson z-score above this, with at least MIN_HIGH_CLAIMS high-priced claims.
+# Provider flag: Poisson z-score above this.
 Z_THRESHOLD = 3.0
-MIN_HIGH_CLAIMS = 3
 
 
-def learned_prices(silver: DataFrame, min_code_claims: int = MIN_CODE_CLAIMS,
-                   accuracy: int = 10_000) -> DataFrame:
-    """Per procedure code with enough claims: the learned median billed amount and claim count."""
-    return (silver.where(F.col("billed_amount").isNotNull() & F.col("procedure_code").isNotNull())
+def learned_prices(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per procedure code: the learned median billed amount and claim count, stored."""
+    target = f"{new_workdir(silver.sparkSession, 'learned-prices')}/prices"
+    (silver.where(F.col("billed_amount").isNotNull() & F.col("procedure_code").isNotNull())
             .groupBy("procedure_code")
             .agg(F.percentile_approx(F.col("billed_amount").cast("double"), 0.5, accuracy)
                  .alias("median_price"),
                  F.count(F.lit(1)).alias("code_claims"))
-            .where(F.col("code_claims") >= min_code_claims))
+            .write.parquet(target))
+    return broadcast_if_small(silver.sparkSession.read.parquet(target))
 
 
 def procedure_drift(silver: DataFrame, catalog: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -61,14 +60,13 @@ def procedure_drift(silver: DataFrame, catalog: DataFrame, accuracy: int = 10_00
                          "high_amount", outside.alias("is_drifting"))
 
 
-def claim_price_outliers(silver: DataFrame, factor: float = PRICE_FACTOR,
-                         min_code_claims: int = MIN_CODE_CLAIMS) -> DataFrame:
+def claim_price_outliers(silver: DataFrame, factor: float = PRICE_FACTOR) -> DataFrame:
     """Claims billed above ``factor`` times their procedure's learned median price.
 
     The claim-level view of the detector: each row carries the learned median, the code's claim
     count and the claim's price ratio, so an analyst can see which single claims drive a score.
     """
-    prices = learned_prices(silver, min_code_claims)
+    prices = learned_prices(silver)
     ratio = F.col("billed_amount").cast("double") / F.col("median_price")
     return (silver.where(F.col("billed_amount").isNotNull())
             .join(prices, "procedure_code")
@@ -83,13 +81,12 @@ def _poisson_z(observed, expected):
 
 
 def provider_anomaly_scores(silver: DataFrame, factor: float = PRICE_FACTOR,
-                            min_code_claims: int = MIN_CODE_CLAIMS, z_threshold: float = Z_THRESHOLD,
-                            min_high: int = MIN_HIGH_CLAIMS, accuracy: int = 10_000) -> DataFrame:
+                            z_threshold: float = Z_THRESHOLD, accuracy: int = 10_000) -> DataFrame:
     """Per provider and UTC day: claims, mean, high-priced claims, day and provider scores, flag."""
     claims = silver.where(F.col("billed_amount").isNotNull()).select(
         "provider_id", F.to_date("submitted_at").alias("claim_date"), "procedure_code",
         F.col("billed_amount").cast("double").alias("_amount"))
-    prices = learned_prices(silver, min_code_claims, accuracy)
+    prices = learned_prices(silver, accuracy)
     scored = (claims.join(prices, "procedure_code", "left")
               .withColumn("_high", F.coalesce(F.col("_amount") > F.col("median_price") * factor,
                                               F.lit(False)).cast("int")))
@@ -103,8 +100,7 @@ def provider_anomaly_scores(silver: DataFrame, factor: float = PRICE_FACTOR,
     providers = (days.groupBy("provider_id")
                  .agg(F.sum("claims_count").alias("_n"), F.sum("high_price_claims").alias("_h"))
                  .withColumn("provider_score", _poisson_z(F.col("_h"), F.col("_n") * rate)))
-    flagged = ((F.col("provider_score") > z_threshold) & (F.col("_h") >= min_high)
-               & (F.col("high_price_claims") > 0))
+    flagged = ((F.col("provider_score") > z_threshold) & (F.col("high_price_claims") > 0))
     return (days.join(providers, "provider_id")
             .withColumn("anomaly_score",
                         _poisson_z(F.col("high_price_claims"), F.col("claims_count") * rate))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators import gold, serving
-from claimsight.schemas import BRONZE_COLUMNS, DAILY_FACT_SCHEMA
-from claimsight.sources.tables import with_submitted_date, write_table
+from claimsight.schemas import DAILY_FACT_SCHEMA
+from claimsight.session import new_workdir
+from claimsight.sources.tables import write_table
 
 # CSV settings shared by export and load: timestamps keep microseconds, white space inside values
 # is data, an unquoted empty field is NULL and a quoted empty field ("") is the empty string.
@@ -63,7 +64,7 @@ SELECT claim_id,
        trim(l.procedure_code) AS procedure_code,
        l.procedure_desc AS procedure_desc,
        try_cast(l.billed_amount AS DECIMAL(10,2)) AS billed_amount,
-       CASE WHEN l.submitted_at RLIKE '^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?)?$'
+       CASE WHEN l.submitted_at RLIKE '^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})?)?\\z'
             THEN try_cast(l.submitted_at AS TIMESTAMP) END AS submitted_at
 FROM (
     SELECT claim_id,
@@ -82,22 +83,24 @@ WHERE provider_id IS NOT NULL AND claim_date IS NOT NULL
 """
 
 
-def materialize_models(spark: SparkSession, raw: DataFrame, location: str | None = None) -> DataFrame:
-    """Publish Bronze, the two staging views and the three mart tables in their namespaces.
+def materialize_models(spark: SparkSession, bronze: str, location: str | None = None) -> DataFrame:
+    """Publish the two staging views and the three mart tables in their namespaces.
+
+    ``bronze`` names the raw claims as SQL does: a table, or files as in parquet.`/path`. They are
+    only read. Silver is computed once for both Gold tables; its view serves readers.
 
     Namespaces are created when missing (under ``location`` when given, else the warehouse), views
     are replaced, tables are rebuilt in full. Returns one row per model: namespace, name, kind and
     its current row count.
     """
-    for ns in ("bronze", "silver", "gold", "serving"):
+    for ns in ("silver", "gold", "serving"):
         where = f" LOCATION '{location.rstrip('/')}/{ns}.db'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}{where}")
-    bronze_rows = with_submitted_date(raw.select(*BRONZE_COLUMNS[:-1]))
-    write_table(bronze_rows.hint("rebalance", "submitted_date"), "bronze.claims_submitted",
-                mode="overwrite", partition_by=["submitted_date"])
     spark.sql("CREATE OR REPLACE VIEW silver.stg_claims__submitted AS "
-              + SILVER_VIEW_SQL.replace("{bronze}", "bronze.claims_submitted"))
-    silver = spark.table("silver.stg_claims__submitted")
+              + SILVER_VIEW_SQL.replace("{bronze}", bronze))
+    stored = f"{new_workdir(spark, 'silver')}/stg_claims__submitted"
+    write_table(spark.table("silver.stg_claims__submitted"), stored)
+    silver = spark.read.parquet(stored)
     write_table(gold.dim_providers(silver), "gold.dim_providers", mode="overwrite")
     write_table(gold.provider_daily_billing(silver), "gold.fct_provider_daily_billing",
                 mode="overwrite")

@@ -166,13 +166,17 @@ def serving_checks(mart: DataFrame) -> list[Check]:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven declared tests over the stored Gold tables and mart, as one report.
 
-    Silver is written once and read by both Gold tables, so claims are deduplicated once.
+    Silver is written once and read by both Gold tables, so claims are deduplicated once. A failed
+    check on the Gold tables keeps the mart from being published; it is then checked unpublished.
     """
     silver = publish(spark, silver_from(spark, tables_dir), "stg_claims__submitted")
     dim = publish(spark, gold.dim_providers(silver), "dim_providers")
     fact = publish(spark, gold.provider_daily_billing(silver), "fct_provider_daily_billing")
-    mart = publish(spark, serving.fraud_signals(serving.serving_billing(fact)), "mart_fraud_signals")
-    return quality.run_checks(spark, lakehouse_checks(dim, fact) + serving_checks(mart))
+    report = quality.run_checks(spark, lakehouse_checks(dim, fact))
+    mart = serving.fraud_signals(serving.serving_billing(fact))
+    if report.where("failures > 0").isEmpty():
+        mart = publish(spark, mart, "mart_fraud_signals")
+    return report.unionAll(quality.run_checks(spark, serving_checks(mart)))
 
 
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,9 +26,16 @@ def claim_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_table(spark, tables_dir, "claim_messages")
 
 
-def topic_path(tables_dir: str) -> tuple[str, dict]:
-    """The claim topic inside a folder of source tables: the folder and a file filter."""
-    return tables_dir.rstrip("/"), {"pathGlobFilter": "claim_messages.parquet"}
+def topic_path(spark: SparkSession, tables_dir: str) -> tuple[str, dict]:
+    """Where to stream the claim topic from: its own folder, or the one file among other tables.
+
+    Streams read folders, so a topic stored as a single file is picked by name from its parent.
+    """
+    root = tables_dir.rstrip("/")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/claim_messages.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return str(path), {}
+    return root, {"pathGlobFilter": "claim_messages.parquet"}
 
 
 def bronze_from_events(spark: SparkSession, tables_dir: str, target: str | None = None) -> str:
@@ -101,7 +108,7 @@ def stream_into(spark: SparkSession, topic: tuple[str, dict], output: str | None
 
 def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The claim topic streamed into its own date-partitioned Bronze folder, read back."""
-    return read_bronze(spark, stream_into(spark, topic_path(tables_dir)))
+    return read_bronze(spark, stream_into(spark, topic_path(spark, tables_dir)))
 
 
 def duplicate_audit_report(spark: SparkSession, bronze: str) -> tuple[DataFrame, int]:
@@ -114,20 +121,20 @@ def duplicate_audit_report(spark: SparkSession, bronze: str) -> tuple[DataFrame,
 
 def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate audit over the streamed Bronze table: its ten most repeated claim ids."""
-    top, _ = duplicate_audit_report(spark, stream_into(spark, topic_path(tables_dir)))
+    top, _ = duplicate_audit_report(spark, stream_into(spark, topic_path(spark, tables_dir)))
     return top
 
 
 def bronze_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main Bronze (from claim_events) after appending the streamed Bronze output by name."""
     main = bronze_from_events(spark, tables_dir)
-    promote_stream_output(spark, stream_into(spark, topic_path(tables_dir)), main)
+    promote_stream_output(spark, stream_into(spark, topic_path(spark, tables_dir)), main)
     return read_bronze(spark, main)
 
 
 def stream_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver claims built from the streamed Bronze, where redeliveries collapse."""
-    return silver.silver_claims(read_bronze(spark, stream_into(spark, topic_path(tables_dir))))
+    return silver.silver_claims(read_bronze(spark, stream_into(spark, topic_path(spark, tables_dir))))
 
 
 def batch_ingest(spark: SparkSession, source: str, target: str, infer: bool = False) -> int:

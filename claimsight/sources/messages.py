@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsight.functions.parsing import parse_submitted_at
 from claimsight.schemas import CLAIM_FIELDS, MESSAGE_SCHEMA, RAW_CLAIM_SCHEMA
@@ -24,29 +25,37 @@ TEXT_FIELDS = [c for c in CLAIM_FIELDS if c != "billed_amount"]
 def _decode_claims(messages: DataFrame, keep: list[str]) -> DataFrame:
     """The seven claim columns read from each message's JSON value with the fixed claim schema.
 
-    The JSON reader keeps an object or array found in a text field as its JSON text; here such a
-    field is NULL like any other value of the wrong JSON type. The field's JSON type is read from
-    a parsed variant, and that second parse runs only for the rare messages in which some text
-    field starts with a bracket. The value is parsed once, in its own projection, so the checks
-    that follow only read fields of the parsed struct.
+    The JSON reader ignores what follows an object; read as the only element of a list, a value with
+    anything after its object fails or gives more elements, and then all columns are NULL. The reader
+    also keeps objects, arrays and booleans found in text fields as text, and takes a quoted NaN for
+    a number; here these are NULL like any other value of the wrong JSON type. The field's JSON type
+    is read from a parsed variant, only for the rare messages in which a text field looks like one.
     """
     text = F.col("value").cast("string")
-    data = F.from_json(text, RAW_CLAIM_SCHEMA,
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(RAW_CLAIM_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    one_object = text.rlike(r"^\s*\{") & (F.size(listed) == 1)
+    data = F.when(one_object, F.element_at(listed, 1))
     parsed = messages.select(data.alias("_claim"), text.alias("_text"), *keep)
-    bracketed = {c: F.col(f"_claim.{c}").startswith("{") | F.col(f"_claim.{c}").startswith("[")
+    bracketed = {c: F.col(f"_claim.{c}").rlike(r"^([{\[]|true\z|false\z)")
                  for c in TEXT_FIELDS}
     suspect = F.lit(False)
     for flag in bracketed.values():
         suspect = suspect | F.coalesce(flag, F.lit(False))
-    variant = F.when(suspect, F.try_parse_json(F.col("_text")))
+    # Variants know no bare NaN; the amount's type doesn't matter for the text fields.
+    numbered = F.regexp_replace("_text", r":\s*(NaN|-?Infinity|[+-]?INF)\s*([,}])", ":0$2")
+    variant = F.when(suspect, F.try_parse_json(numbered))
     out = []
     for c in CLAIM_FIELDS:
         value = F.col(f"_claim.{c}")
         if c in TEXT_FIELDS:
             kind = F.schema_of_variant(F.variant_get(variant, f"$.{c}", "variant"))
-            nested = F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+            nested = F.coalesce(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
             value = F.when(bracketed[c] & nested, F.lit(None).cast("string")).otherwise(value)
+        else:
+            finite = ~F.isnan(value) & (F.abs(value) != float("inf"))
+            quoted = F.col("_text").rlike(rf'"{c}"\s*:\s*"')
+            value = F.when(finite | ~quoted, value)
         out.append(value.alias(c))
     return parsed.select(*out, *keep)
 
@@ -73,6 +82,9 @@ def encode_messages(claims: DataFrame) -> DataFrame:
     and NaN amounts as NaN, so decoding a value gives back exactly the source row.
     """
     value = F.to_json(F.struct(*[F.col(c) for c in CLAIM_FIELDS]), {"ignoreNullFields": "false"})
+    # The writer quotes numbers that aren't finite. Quotes inside texts are escaped, so this can only
+    # match the amount itself.
+    value = F.regexp_replace(value, r'"billed_amount":"(NaN|-?Infinity)"', '"billed_amount":$1')
     key = F.nullif(F.col("claim_id"), F.lit("")).cast("binary")
     return claims.select(key.alias("key"), value.cast("binary").alias("value"))
 

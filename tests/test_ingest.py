@@ -189,3 +189,40 @@ def test_decode_field_types(spark):
     assert rows[0] == (None, None, "{kept}", "99213", None, None, None)
     assert rows[1][0] == "c1" and rows[1][5] != rows[1][5]
     assert rows[2] == rows[3] == rows[4] == (None,) * 7
+
+
+def test_both_readers_take_one_object_only(spark, tmp_path):
+    # Made-up deliveries: broken, doubled and mistyped JSON.
+    good = '"claim_id":"c","patient_id":"m"'
+    none = (None,) * 7
+    lines = {
+        "[]": none, f"[{{{good}}},{{{good}}}]": none, f"{{{good}}} trailer": none, f"{{{good}}}{{{good}}}": none, "{bad": none, "null": none,
+        f"{{{good}}}": ("c", "m") + (None,) * 5,
+        '{"claim_id":true,"patient_id":"true","procedure_code":99213,"billed_amount":NaN}': (None, "true", None, "99213", None, "NaN", None),
+        '{"claim_id":{"a":1},"patient_id":["b"],"provider_id":"{c}","billed_amount":"NaN"}': (None, None, "{c}") + (None,) * 4,
+    }
+    (tmp_path / "batch.jsonl").write_text("\n".join(lines) + "\n\n")
+    from claimsight.sources import jsonl, messages
+    topic = spark.createDataFrame([(line.encode(),) for line in lines], "value binary")
+    plain = lambda rows: sorted(str(tuple("NaN" if v != v else v for v in r)) for r in rows)
+    want = sorted(str(v) for v in lines.values())
+    assert plain(messages.decode_messages(topic).collect()) == want
+    assert plain(jsonl.read_claims(spark, str(tmp_path)).collect()) == want
+
+
+def test_encoded_amounts_are_bare_numbers(spark):
+    import json
+    import math
+    from claimsight.schemas import RAW_CLAIM_SCHEMA
+    from claimsight.sources import messages
+    row = ("c", None, 'say "billed_amount":"NaN"', "1", "d", float("nan"), "2026-07-02")
+    value = messages.encode_messages(spark.createDataFrame([row], RAW_CLAIM_SCHEMA)).first().value
+    back = json.loads(bytes(value))
+    assert math.isnan(back["billed_amount"]) and back["provider_id"] == row[2]
+
+
+def test_topic_in_part_files_streams_whole(spark, small_dir, tmp_path):
+    from claimsight.plans import ingest
+    topic = spark.read.parquet(f"{small_dir}/claim_messages.parquet")
+    topic.repartition(3).write.parquet(f"{tmp_path}/claim_messages.parquet")
+    assert ingest.stream_bronze_ingest(spark, str(tmp_path)).count() == topic.count()

@@ -74,9 +74,6 @@ def test_claim_price_outliers_against_exact_medians(spark, odd_dir):
         by_code.setdefault(r.procedure_code, []).append(r.a)
     for r in rows:
         values = sorted(by_code[r.procedure_code])
-        if len(values) < anomaly.MIN_CODE_CLAIMS:
-            assert r.claim_id not in got
-            continue
         # The learned median is an element whose rank lies near n/2 (within the sketch's error).
         slack = len(values) // 100 + 2
         lows = values[max(0, len(values) // 2 - slack)]
@@ -110,3 +107,11 @@ def test_procedure_drift_medians_have_allowed_ranks(spark, odd_dir):
         assert any(abs(k - 0.5 * n) <= 0.01 * n + 1 for k in ranks)
         low, high = prices[r.procedure_code]
         assert r.is_drifting == (r.median_price < low or r.median_price > high)
+
+
+def test_rare_procedures_are_judged_too(spark):
+    # Made-up claims: one of a procedure's few claims bills a hundred times the others.
+    rows = [(f"c{i}", "p", "m", "00001", "d", 100.0 if i else 10_000.0, "2026-07-02") for i in range(19)]
+    claims = spark.createDataFrame(rows, "claim_id string, provider_id string, patient_id string, procedure_code string, "
+                                         "procedure_desc string, billed_amount double, submitted_at string")
+    assert [r.claim_id for r in anomaly.claim_price_outliers(claims).collect()] == ["c0"]
