@@ -50,14 +50,15 @@ def _features(text: str) -> np.ndarray:
 def _separate(x: np.ndarray, y: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> np.ndarray:
     """A linear support vector machine: least squared hinge loss by accelerated gradient steps.
     Both sides weigh the same, however many examples they have. The last weight is the offset."""
-    x = np.hstack([x, np.full((len(x), 1), 0.02, np.float32)]) * 50
-    side = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum()))
-    sign = np.where(y, 1.0, -1.0)
-    step = 1 / (2 * float((side * (x * x).sum(axis=1)).sum()) + penalty)
-    weights = ahead = np.zeros(x.shape[1])
+    x = np.hstack([x, np.full((len(x), 1), 0.02, np.float32)])
+    x *= 50
+    side = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())).astype(np.float32)
+    sign = np.where(y, 1, -1).astype(np.float32)
+    step = np.float32(1 / (2 * float(side @ np.einsum("ij,ij->i", x, x)) + penalty))
+    weights = ahead = np.zeros(x.shape[1], np.float32)
     for i in range(rounds):
         short = np.maximum(0, 1 - sign * (x @ ahead))
-        new = ahead - step * (penalty * ahead - 2 * x.T @ (side * sign * short))
+        new = ahead - step * (penalty * ahead - 2 * (x.T @ (side * sign * short)))
         weights, ahead = new, new + i / (i + 3) * (new - weights)
     return np.append(weights[:-1] * 50, weights[-1])
 
@@ -100,10 +101,10 @@ def learn(docs: DataFrame, text: str = "text", language: str = "lang", examples:
     if not sizes:
         return Model([], [], np.zeros((FEATURES + 1, 0)))
     share = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, int(min(1, examples / n) * (1 << 30)))])
-    described = F.arrow_udf(lambda texts: pa.array([_features(t.as_py()) for t in texts], pa.list_(pa.float32())), "array<float>")
+    described = F.arrow_udf(lambda texts: pa.array([_features(t.as_py()).tobytes() for t in texts], pa.binary()), "binary")
     drawn = (known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("language")])
              .dropDuplicates(["language", "text"]).select("language", described("text").alias("x")).toPandas())
-    return _fit(drawn["language"].to_numpy(), np.stack([*drawn["x"], np.zeros(FEATURES, np.float32)])[:-1])
+    return _fit(drawn["language"].to_numpy(), np.frombuffer(b"".join(drawn["x"]), np.float32).reshape(-1, FEATURES))
 
 
 def _fit(names: np.ndarray, x: np.ndarray) -> Model:
