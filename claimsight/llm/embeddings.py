@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.joins import broadcast_if_small
 from claimsight.llm.components import connected_components
+from claimsight.llm.texts import stored
 
 # Vectors per block, and the bucket size that the length of the codes aims at.
 BLOCK = 1000
@@ -93,10 +94,10 @@ def group(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", least
     lengths. Rows with a NULL key take part, but are never the smallest.
     """
     node = F.when(_usable(F.col(vector)), F.xxhash64(vector))
-    classes = (rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), node.alias("node")).where("node is not null")
-               .groupBy("node", "vector").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")).checkpoint())
+    classes = stored(rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), node.alias("node")).where("node is not null")
+                     .groupBy("node", "vector").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")))
     bits, tables = code_size(classes.count(), least)
-    coded = classes.select("node", "vector", "copies", _coded(bits, tables)("vector").alias("codes")).checkpoint()
+    coded = stored(classes.select("node", "vector", "copies", _coded(bits, tables)("vector").alias("codes")))
     bucket = ["table", "code", "size"]
     places = coded.select("*", F.size("vector").alias("size"), F.posexplode("codes").alias("table", "code"))
     blocks = (places.groupBy(*bucket).count().where("count > 1")
@@ -105,15 +106,15 @@ def group(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", least
     pairs = (places.join(blocks, bucket).withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    found = (pairs.select(*bucket, "low", "high", "block", "node", "copies", "vector", "codes")
-             .groupBy(*bucket, "low", "high").applyInArrow(_compared(least), "node long, links long, other long").checkpoint())
+    found = stored(pairs.select(*bucket, "low", "high", "block", "node", "copies", "vector", "codes")
+                   .groupBy(*bucket, "low", "high").applyInArrow(_compared(least), "node long, links long, other long"))
     parts = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     first = classes.join(parts, "node").groupBy("component").agg(F.min("key").alias("component_id"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = (classes.select("node", "key", "copies").join(links, "node", "left").where("copies > 1 or links > 0")
-              .join(parts, "node", "left").join(first, "component", "left")
-              .select(F.struct("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                               F.coalesce("component_id", "key").alias("component_id")).alias("_group")).checkpoint())
+    linked = stored(classes.select("node", "key", "copies").join(links, "node", "left").where("copies > 1 or links > 0")
+                    .join(parts, "node", "left").join(first, "component", "left")
+                    .select(F.struct("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                                     F.coalesce("component_id", "key").alias("component_id")).alias("_group")))
     g = F.col("_group")
     component = F.coalesce(g["component_id"], F.col(key))
     return (rows.withColumn(output, node).join(broadcast_if_small(linked), F.col(output) == g["node"], "left")
