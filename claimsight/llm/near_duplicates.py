@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.joins import broadcast_if_small
 from claimsight.llm.components import connected_components
-from claimsight.llm.texts import grouped, mix, small_batches, word_hashes
+from claimsight.llm.texts import grouped, mix, small_batches, stored, word_hashes
 
 # At a similarity of 0.8 a pair shares none of the 32 bands of 6 values with probability 6e-5.
 BANDS, BAND_VALUES = 32, 6
@@ -80,16 +80,25 @@ def _described(size: int):
     return described
 
 
-def _similar(size: int, percent: int):
+def _hashed(size: int):
+    """A text's set as the bytes of its sorted hashes."""
+    @F.arrow_udf("binary")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([found.tobytes() for found in _sets(texts, size)], pa.binary())
+
+    return hashed
+
+
+def _similar(percent: int):
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
-        for pair in zip(a.to_pylist(), b.to_pylist()):
-            words, begins = word_hashes([t.lower() for t in pair])
-            one, two = (shingles(words[s:e], size) for s, e in zip(begins, begins[1:]))
-            shared = len(np.intersect1d(one, two, assume_unique=True))
-            out.append(100 * shared >= percent * (len(one) + len(two) - shared))
-        return pa.array(out)
+        for one, two in zip(a, b):
+            both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two)])
+            both.sort(kind="stable")  # merges the two sorted runs
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            out.append(100 * shared >= percent * (len(both) - shared))
+        return pa.array(out, pa.bool_())
 
     return similar
 
@@ -100,50 +109,54 @@ def _differ(a: Column, b: Column) -> Column:
 
 
 def _most_differing(percent: int) -> int:
-    """Sketch distance up to which pairs are checked: the threshold's expected one and a margin."""
+    """Sketch distance up to which pairs are checked: the threshold's expected one and a margin.
+
+    Both the number of values that differ and the bits they flip vary; their variances add up.
+    """
     n, share = BANDS * BAND_VALUES, 1 - percent / 100
-    expected = lambda values: SKETCH_BITS / 2 * (1 - np.exp(-4 * values / SKETCH_BITS))
-    far = n * share + MARGIN * np.sqrt(n * share * (1 - share))
-    return int(expected(far) + MARGIN * np.sqrt(SKETCH_BITS) / 4)
+    same = np.exp(-4 * n * share / SKETCH_BITS)
+    spread = np.sqrt(4 * same ** 2 * n * share * (1 - share) + SKETCH_BITS / 4 * (1 - same ** 2))
+    return int(np.ceil(SKETCH_BITS / 2 * (1 - same) + MARGIN * spread))
+
+
+def _may_match(a: Column, b: Column, percent: int) -> Column:
+    """Whether two classes' sizes (n) allow the similarity, and their sketches make it likely."""
+    return ((100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
+            & (_differ(a["sketch"], b["sketch"]) <= _most_differing(percent)))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, shingle: int,
-               percent: int) -> DataFrame:
-    """Those pairs of classes (a, b) whose full sets are similar enough; sketches sift them first."""
-    sketches = classes.select("node", "sketch")
-    near = (pairs.join(sketches.toDF("a", "_a"), "a").join(sketches.toDF("b", "_b"), "b")
-            .where(_differ(F.col("_a"), F.col("_b")) <= _most_differing(percent)).select("a", "b").checkpoint())
-    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    texts = (docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("text"))
-             .join(broadcast_if_small(wanted), "node").dropDuplicates(["node"]).checkpoint())
-    return (near.join(texts.toDF("a", "_a"), "a").join(texts.toDF("b", "_b"), "b")
-            .where(_similar(shingle, percent)("_a", "_b")).select("a", "b").checkpoint())
+def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, shingle: int, percent: int) -> DataFrame:
+    """Those pairs of classes (a, b) whose full sets are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored(docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("text"))
+                  .join(broadcast_if_small(wanted), "node").dropDuplicates(["node"])
+                  .select("node", _hashed(shingle)("text").alias("found")))
+    return stored(pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
+                  .where(_similar(percent)("_a", "_b")).select("a", "b"))
 
 
 def _parts(classes: DataFrame, percent: int, confirm) -> DataFrame:
     """The component of every class that is linked with another."""
+    about = classes.select("node", F.struct("node", "n", "sketch").alias("about"))
     bands = classes.select("node", F.explode("bands").alias("bucket"))
     shared = (bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
               .where("pivot <> last").drop("last"))
-    members = bands.join(shared, "bucket").checkpoint()
-    parts = connected_components(confirm(
-        members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
+    members = stored(bands.join(shared, "bucket"))
+    near = (members.where("node <> pivot").select("node", "pivot").distinct()
+            .join(about.toDF("node", "x"), "node").join(about.toDF("pivot", "y"), "pivot")
+            .where(_may_match(F.col("x"), F.col("y"), percent)))
+    parts = connected_components(confirm(stored(near.select(F.col("node").alias("a"), F.col("pivot").alias("b")))))
     part = lambda node: F.coalesce("component", node)
-    members = (members.join(parts, "node", "left").withColumn("part", part("node")).drop("component")
-               .join(parts.withColumnRenamed("node", "pivot"), "pivot", "left")
-               .withColumn("pivot_part", part("pivot")).drop("component").checkpoint())
-    apart = members.where("part <> pivot_part")
-    if apart.isEmpty():
-        return parts
-    sketches = classes.select("node", "sketch")
-    apart = apart.join(sketches, "node").select("bucket", F.struct("node", "part", "sketch").alias("x"))
+    members = stored(members.join(parts, "node", "left").withColumn("part", part("node")).drop("component")
+                     .join(parts.withColumnRenamed("node", "pivot"), "pivot", "left")
+                     .withColumn("apart", F.col("part") != part("pivot")).drop("component"))
+    apart = members.where("apart").join(about, "node").select("bucket", F.col("part").alias("p"), F.col("about").alias("x"))
     others = (members.where("node <> pivot").join(apart.select("bucket").distinct(), "bucket", "left_semi")
-              .join(sketches, "node").select("bucket", F.struct("node", "part", "sketch").alias("y")))
+              .join(about, "node").select("bucket", F.col("part").alias("q"), F.col("about").alias("y")))
     x, y = F.col("x"), F.col("y")
-    pairs = (apart.join(others, "bucket")
-             .where((x["part"] != y["part"]) & (_differ(x["sketch"], y["sketch"]) <= _most_differing(percent)))
-             .select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b")).distinct())
-    return connected_components(confirm(pairs), parts)
+    pairs = stored(apart.join(others, "bucket").where((F.col("p") != F.col("q")) & _may_match(x, y, percent))
+                   .select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b")).distinct())
+    return parts if pairs.isEmpty() else connected_components(confirm(pairs), parts)
 
 
 def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -152,15 +165,16 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -
     small_batches(docs.sparkSession)
     rows = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("node"),
                         _described(shingle)(F.col(text).cast("binary")).alias("d"))
-            .select("key", "node", "d.n", "d.bands", "d.sketch").checkpoint())
+            .select("key", "node", "d.n", "d.bands", "d.sketch"))
+    rows = stored(rows)
     worded = rows.where("n > 0")
-    keys = worded.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    classes = worded.dropDuplicates(["node"]).select("node", "bands", "sketch").checkpoint()
-    parts = _parts(classes, percent, lambda pairs: _confirmed(pairs, classes, docs, text, shingle, percent))
+    keys = worded.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"))
+    classes = stored(worded.dropDuplicates(["node"]).select("node", "n", "bands", "sketch"))
+    parts = _parts(classes, percent, lambda pairs: _confirmed(pairs, docs, text, shingle, percent))
     least = keys.join(parts, "node").groupBy("component").agg(F.min("key").alias("component_id"))
     groups = (parts.join(least, "component").select("node", "component_id")
               .union(keys.where("copies > 1").join(parts, "node", "left_anti").select("node", "key")))
-    return rows.select("key", "n", "node"), groups.select(F.struct("node", "component_id").alias("_group")).checkpoint()
+    return rows.select("key", "n", "node"), stored(groups.select(F.struct("node", "component_id").alias("_group")))
 
 
 def _chosen(key: Column) -> list[Column]:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.session import shared_root
+from claimsight.session import new_workdir, shared_root
 from claimsight.sources.tables import source_table
 
 # Rows sent to a Python worker at once. Documents may be long, so batches are small.
@@ -33,6 +33,17 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written as a table to the shared folder and read back.
+
+    Later plans start from files. A checkpoint would hand on what is known of its columns, and after
+    several rounds of joins the planner spends more time and memory on that than the tasks on rows.
+    """
+    path = new_workdir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(key: str, folds: int) -> Column:
     """A row's fold, 0 to folds - 1, from the CRC-32 of its key as text (NULL counts as empty)."""
     text = F.coalesce(F.col(key).cast("string"), F.lit(""))
