@@ -36,8 +36,7 @@ def small_batches(spark: SparkSession) -> None:
 def stored(df: DataFrame) -> DataFrame:
     """The rows, written as a table to the shared folder and read back.
 
-    Later plans start from files. A checkpoint would hand on what is known of its columns, and after
-    several rounds of joins the planner spends more time and memory on that than the tasks on rows.
+    Later plans start from files alone, so they stay small however many steps came before.
     """
     path = new_workdir(df.sparkSession, "step")
     df.write.parquet(path)
