@@ -55,6 +55,24 @@ def test_filter_returns_counts_to_the_level(spark, monkeypatch):
     assert np.mean(model.filter.counts(mix(np.arange(5000, dtype=np.uint64) + np.uint64(99))) > 0) < 0.02
 
 
+def test_filter_grows_and_scores_alike_broadcast_or_in_segments(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_PAIRS", 1000)
+    monkeypatch.setattr(language_model, "BUFFER_WORDS", 3000)
+    texts = [*TEXTS, *(" ".join(f"w{i * j % 700}" for j in range(40)) for i in range(200)), *["copied text"] * 50]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    learned = docs.where("id % 7 <> 2 or id < 8")
+    scores = lambda model: {r.id: r.fluency for r in language_model.score(docs, model).collect()}
+    whole = scores(language_model.learn(learned))
+    monkeypatch.setattr(language_model, "MOST_BROADCAST_BYTES", 100)
+    model = language_model.learn(learned)
+    assert model.filter.size << model.filter.segment_bits >= language_model.BITS_PER_WORD * model.total
+    for limit in 8_000_000, 0:
+        monkeypatch.setattr(language_model, "MOST_BROADCAST_WORDS", limit)
+        apart = scores(model)
+        assert len(apart) == len(texts)
+        assert all(apart[i] == pytest.approx(whole[i], rel=1e-9) for i in whole)
+
+
 def test_tables(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     out = {d for d in texts if zlib.crc32(str(d).encode()) % 7 == 2}
