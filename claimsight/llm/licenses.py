@@ -2,7 +2,8 @@
 
 Each notice is a template: a set of five-word shingles. A text is covered with overlapping windows,
 long enough that a notice always lies whole in one of them. MinHash bands retrieve the windows that
-may hold a template, and the shared shingles are then counted exactly.
+may hold a template, and the shared shingles are then counted exactly. Notices of related licences
+differ in few words, so those that name the licence and its version must be among the shared ones.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from claimsight.llm.decontamination import WORD_BYTES
 from claimsight.llm.texts import grouped, mix, small_batches, word_hashes
 
+_GNU = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+        "either version {} of the License, or (at your option) any later version")
 # Public licence notices and the short forms that authors use, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -28,7 +31,14 @@ NOTICES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.0", _GNU.format("Library General Public License", "2")),
+    ("LGPL-2.0", _GNU.format("Lesser General Public License", "2")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -38,6 +48,9 @@ NOTICES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
 ]
+# What names a licence and its version. A notice that has such words is only found together with them.
+NAMES = ["apache", "license 2 0", "gnu general", "library general", "lesser general", "affero general", "version 2",
+         "version 2 1", "version 3", "mozilla public", "v 2 0"]
 SHINGLE = 5
 CONTAINED = 0.8
 # A window that holds the least accepted share of a template shares no band with this probability.
@@ -58,13 +71,28 @@ def _hashed(shingles: np.ndarray, values: int) -> np.ndarray:
     return (shingles.astype(np.uint32) ^ _SEEDS[0, :values]) * _SEEDS[1, :values]
 
 
+def _words(text: str) -> np.ndarray:
+    return word_hashes([text.encode().lower().translate(WORD_BYTES)])[0]
+
+
+def _naming(words: np.ndarray) -> list[np.ndarray]:
+    """For each of NAMES in a notice, the shingles that hold it whole."""
+    shingles, out = _shingled(words), []
+    for name in map(_words, NAMES):
+        for i in range(len(words) - len(name) + 1):
+            if (words[i:i + len(name)] == name).all():
+                out.append(shingles[max(0, i + len(name) - SHINGLE):i + 1])
+    return out
+
+
 class Scanner:
     """Finds notices. Templates of like size share the windows they are looked up in."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.kinds = defaultdict(list)
         for name, text in notices:
-            found = np.unique(_shingled(word_hashes([text.encode().lower().translate(WORD_BYTES)])[0]))
+            words = _words(text)
+            found = np.unique(_shingled(words))
             if len(found):
                 n = len(found)
                 step = 1 if n < 3 else max(2, n // 3)
@@ -74,7 +102,7 @@ class Scanner:
                 bands = 1 if alike == 1 else min(64, math.ceil(math.log(MISSED) / math.log(1 - alike)))
                 least = _hashed(found, 2 * bands).min(axis=1).astype(np.uint64)
                 keys = (least[0::2] << np.uint64(32)) | least[1::2]
-                self.kinds[step, blocks].append((name, found, bands, keys[:, None]))
+                self.kinds[step, blocks].append((name, found, bands, keys[:, None], _naming(words)))
         self.values = 2 * max((t[2] for kind in self.kinds.values() for t in kind), default=0)
 
     def scan(self, shingles: np.ndarray) -> list[dict]:
@@ -91,14 +119,14 @@ class Scanner:
             for i in range(1, min(blocks, block.shape[1])):
                 np.minimum(least[:, :-i], block[:, i:], out=least[:, :-i])
             keys = (least[0::2].astype(np.uint64) << np.uint64(32)) | least[1::2]
-            for name, found, bands, own in templates:
+            for name, found, bands, own, naming in templates:
                 same = np.unique(np.flatnonzero(keys[:bands] == own) % keys.shape[1])
                 for window in same:
                     start = int(window) * step
                     inside = shingles[start:start + blocks * step]
                     places = np.flatnonzero(np.isin(inside, found))
                     share = len(np.unique(inside[places])) / len(found)
-                    if share >= CONTAINED:
+                    if share >= CONTAINED and all(np.isin(part, inside).any() for part in naming):
                         hits.add((-share, start + int(places[0]), start + int(places[-1]) + SHINGLE, name))
         kept: list[dict] = []
         for share, start, end, name in sorted(hits, key=lambda h: (h[0], h[1] - h[2], h)):
@@ -111,7 +139,7 @@ def find(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text: str =
     """Add ``output``: the licence notices in each whole text, by place.
 
     Each has the licence, the range of words (letters and digits; from 0, end exclusive) and the share
-    of the notice's shingles found there, at least 0.8. Notices of fewer than five words are never
+    of the notice's shingles found there, at least 0.8 and with the words that name the licence. Notices of fewer than five words are never
     found. NULL and empty texts have none.
     """
     small_batches(docs.sparkSession)

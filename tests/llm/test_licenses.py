@@ -24,6 +24,23 @@ def test_planted_and_reworded_notices(spark):
         assert before <= r.licenses[0].start <= before + 2
 
 
+def test_related_licences_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    rows = [(header.format("General Public License", "2"), ["GPL-2.0"]),
+            (header.format("General Public License", "3"), ["GPL-3.0"]),
+            (header.format("General Public License", "1"), []),
+            (header.format("Library General Public License", "2"), ["LGPL-2.0"]),
+            (header.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+            (header.format("Lesser General Public License", "3"), ["LGPL-3.0"]),
+            (header.format("Affero General Public License", "3"), ["AGPL-3.0"]),
+            ("It is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+            ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", [])]
+    docs = spark.createDataFrame(rows, "text string, expected array<string>")
+    for r in licenses.find(docs).collect():
+        assert [x.license for x in r.licenses] == r.expected, r.text
+
+
 def test_odd_rows(spark):
     texts = [None, "", "MIT", "the license of the software is not stated here", "Licensed under the MIT License. " * 200]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
