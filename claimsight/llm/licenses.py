@@ -1,9 +1,10 @@
 """Licence notices in texts, also reworded ones.
 
 Each notice is a template: a set of five-word shingles. A text is covered with overlapping windows,
-long enough that a notice always lies whole in one of them. MinHash bands retrieve the windows that
-may hold a template, and the shared shingles are then counted exactly. Notices of related licences
-differ in few words, so those that name the licence and its version must be among the shared ones.
+long enough that a notice lies whole in one of them, also with words added up to half its length.
+MinHash bands retrieve the windows that may hold a template, and the shared shingles are then counted
+exactly. Notices of related licences differ in few words, so those that name the licence and its
+version must be among the shared ones.
 """
 
 from __future__ import annotations
@@ -55,7 +56,10 @@ SHINGLE = 5
 CONTAINED = 0.8
 # A window that holds the least accepted share of a template shares no band with this probability.
 MISSED = 1e-4
-_SEEDS = np.random.default_rng(17).integers(0, 1 << 32, (2, 128, 1), dtype=np.uint32) | np.uint32(1)
+MOST_BANDS = 96
+# Shingles of a long text that are looked at together.
+PIECE = 1 << 15
+_SEEDS = np.random.default_rng(17).integers(0, 1 << 32, (2, 2 * MOST_BANDS, 1), dtype=np.uint32) | np.uint32(1)
 
 
 def _shingled(words: np.ndarray) -> np.ndarray:
@@ -85,6 +89,16 @@ def _naming(words: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _closest(places: np.ndarray, shingles: np.ndarray) -> tuple[int, int]:
+    """The first and last place of the shortest range with all the distinct shingles."""
+    last, ranges, n = {}, [], len(np.unique(shingles))
+    for place, shingle in zip(places.tolist(), shingles.tolist()):
+        last[shingle] = place
+        if len(last) == n:
+            ranges.append((place - min(last.values()), min(last.values()), place))
+    return min(ranges)[1:]
+
+
 class Scanner:
     """Finds notices. Templates of like size share the windows they are looked up in."""
 
@@ -92,24 +106,38 @@ class Scanner:
         self.kinds = defaultdict(list)
         for name, text in notices:
             words = _words(text)
-            found = np.unique(_shingled(words))
+            found, order = np.unique(_shingled(words), return_index=True)
             if len(found):
                 n = len(found)
                 step = 1 if n < 3 else max(2, n // 3)
-                blocks = -(-(n - 1) // step) + 1
                 shared = math.ceil(CONTAINED * n)
+                # Words added inside a notice cost at least SHINGLE - 1 shingles, which short ones can't spare.
+                longest = n + n // 2 if n - shared >= SHINGLE - 1 else n
+                blocks = -(-(longest - 1) // step) + 1
                 alike = (shared / (blocks * step + n - shared)) ** 2
-                bands = 1 if alike == 1 else min(64, math.ceil(math.log(MISSED) / math.log(1 - alike)))
+                bands = 1 if alike == 1 else min(MOST_BANDS, math.ceil(math.log(MISSED) / math.log(1 - alike)))
                 least = _hashed(found, 2 * bands).min(axis=1).astype(np.uint64)
                 keys = (least[0::2] << np.uint64(32)) | least[1::2]
-                self.kinds[step, blocks].append((name, found, bands, keys[:, None], _naming(words)))
+                self.kinds[step, blocks].append((name, found, bands, keys[:, None], order, _naming(words)))
+        self.longest = max((step * blocks for step, blocks in self.kinds), default=0)
         self.values = 2 * max((t[2] for kind in self.kinds.values() for t in kind), default=0)
 
     def scan(self, shingles: np.ndarray) -> list[dict]:
         """Non-overlapping notices in one text's shingles; of overlapping ones the most complete."""
         hits = set()
+        for first in range(0, len(shingles), PIECE):
+            hits |= self._hits(shingles[first:first + PIECE + self.longest], first)
+        kept: list[dict] = []
+        for share, _, _, _, start, end, name in sorted(hits):
+            if all(end <= k["start"] or start >= k["end"] for k in kept):
+                kept.append({"license": name, "start": start, "end": end, "contained": -share})
+        return sorted(kept, key=lambda k: k["start"])
+
+    def _hits(self, shingles: np.ndarray, first: int) -> set[tuple]:
+        """Notices in a piece of a text that begins at ``first``; those to prefer sort first."""
+        hits = set()
         values = _hashed(shingles, self.values)
-        for (step, blocks), templates in self.kinds.items() if len(shingles) else ():
+        for (step, blocks), templates in self.kinds.items():
             used = values[:2 * max(t[2] for t in templates)]
             block = used[:, ::step].copy()
             for i in range(1, step):
@@ -119,28 +147,34 @@ class Scanner:
             for i in range(1, min(blocks, block.shape[1])):
                 np.minimum(least[:, :-i], block[:, i:], out=least[:, :-i])
             keys = (least[0::2].astype(np.uint64) << np.uint64(32)) | least[1::2]
-            for name, found, bands, own, naming in templates:
+            for name, found, bands, own, order, naming in templates:
                 same = np.unique(np.flatnonzero(keys[:bands] == own) % keys.shape[1])
                 for window in same:
                     start = int(window) * step
                     inside = shingles[start:start + blocks * step]
                     places = np.flatnonzero(np.isin(inside, found))
-                    share = len(np.unique(inside[places])) / len(found)
-                    if share >= CONTAINED and all(np.isin(part, inside).any() for part in naming):
-                        hits.add((-share, start + int(places[0]), start + int(places[-1]) + SHINGLE, name))
-        kept: list[dict] = []
-        for share, start, end, name in sorted(hits, key=lambda h: (h[0], h[1] - h[2], h)):
-            if all(end <= k["start"] or start >= k["end"] for k in kept):
-                kept.append({"license": name, "start": start, "end": end, "contained": -share})
-        return sorted(kept, key=lambda k: k["start"])
+                    # Where the notice's order starts anew there may be another copy of it. Parts in another
+                    # order count together only if none is a notice by itself.
+                    back = np.flatnonzero(np.diff(order[np.searchsorted(found, inside[places])]) < 0) + 1
+                    whole = False
+                    for mixed, parts in enumerate([np.split(places, back), [places] if len(back) else []]):
+                        for part in parts:
+                            share = len(np.unique(inside[part])) / len(found)
+                            if share >= CONTAINED and all(np.isin(named, inside[part]).any() for named in naming):
+                                a, b = _closest(part, inside[part])
+                                hits.add((-share, -len(found), mixed, b - a, first + start + a, first + start + b + SHINGLE, name))
+                                whole = True
+                        if whole:
+                            break
+        return hits
 
 
 def find(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text: str = "text", output: str = "licenses") -> DataFrame:
     """Add ``output``: the licence notices in each whole text, by place.
 
     Each has the licence, the range of words (letters and digits; from 0, end exclusive) and the share
-    of the notice's shingles found there, at least 0.8 and with the words that name the licence. Notices of fewer than five words are never
-    found. NULL and empty texts have none.
+    of the notice's shingles found there, at least 0.8 and with the words that name the licence. Notices
+    of fewer than five words are never found. NULL and empty texts have none.
     """
     small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Scanner(notices))

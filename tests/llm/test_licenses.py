@@ -41,6 +41,24 @@ def test_related_licences_are_told_apart(spark):
         assert [x.license for x in r.licenses] == r.expected, r.text
 
 
+def test_notices_with_added_words_are_found_wherever_they_stand(spark):
+    rows = []
+    for name, notice in licenses.NOTICES:
+        words = re.findall("[A-Za-z0-9]+", notice)
+        if len(words) >= 24:
+            # In the middle, but not between the words that name the licence.
+            middle = next(i for i in range(len(words) // 2, 0, -1) if not {"GNU", "General", "Public"} & {*words[i - 1:i + 1]})
+            for added in 0, 5, 8, len(words) // 2 - 2:
+                whole = [*words[:middle], *(f"added{i}" for i in range(added)), *words[middle:]]
+                rows += [(" ".join([*(f"w{i}" for i in range(before)), *whole, "end", *whole]), name, before, len(whole)) for before in range(12)]
+    text, name, before, n = rows[-1]
+    rows.append((" ".join(f"w{i}" for i in range(licenses.PIECE - 9 - before)) + " " + text, name, licenses.PIECE - 9, n))
+    docs = spark.createDataFrame(rows, "text string, name string, before int, n int")
+    for r in licenses.find(docs).collect():
+        assert [(x.license, x.start, x.end) for x in r.licenses] == [
+            (r.name, a, a + r.n) for a in (r.before, r.before + r.n + 1)], r.text[-600:]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "MIT", "the license of the software is not stated here", "Licensed under the MIT License. " * 200]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
