@@ -90,14 +90,14 @@ class Model:
 
 
 def learn(docs: DataFrame, text: str = "text", language: str = "lang", examples: int = EXAMPLES) -> Model:
-    """A model from about ``examples`` texts of each language, or all if there are fewer.
+    """A model from about ``examples`` distinct texts of each language, or all if there are fewer.
 
     Rows without text or language are left out.
     """
     small_batches(docs.sparkSession)
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text"))
-    sizes = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
+    sizes = {r["language"]: r["n"] for r in known.groupBy("language").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return Model([], [], np.zeros((FEATURES + 1, 0)))
     share = F.create_map(*[F.lit(v) for name, n in sizes.items() for v in (name, int(min(1, examples / n) * (1 << 30)))])

@@ -19,3 +19,11 @@ def test_odd_rows(spark):
     found = [r.language.language for r in languages.identify(texts, model).collect()]
     assert found == ["und", "und", "und", "en", "xx"]
     assert languages.identify(texts, languages.learn(docs.limit(0))).first().language.language == "und"
+
+
+def test_copies_do_not_displace_other_texts(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(languages, "_fit", lambda names, x: learned.extend(names))
+    rows = [(f"text number {i}", "en") for i in range(30)] + [("the same text", "en")] * 3000
+    languages.learn(spark.createDataFrame(rows, "text string, lang string"), examples=40)
+    assert learned == ["en"] * 31
