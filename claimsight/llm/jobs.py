@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import (decontamination, embeddings, language_model, languages, licenses, mixing,
-                            near_duplicates, pii, tokens, toxicity)
+from claimsight.llm import (decontamination, embeddings, language_model, languages, licenses, manifest, mixing,
+                            near_duplicates, pages, pii, tokens, toxicity, whitening)
 from claimsight.llm.texts import fold, read
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -105,3 +105,38 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (licenses.find(read(spark, tables_dir, "documents").select("doc_id", "text"))
             .select("doc_id", F.size(found).cast("long").alias("n_notices"),
                     F.array_sort(F.array_distinct(found["license"])).alias("license_ids"), "licenses"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    rows = pages.extract(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return rows.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's hash with its proof, and whether a copy with some lengths changed still fits.
+
+    The copy's n_chars is one too large where the key's CRC-32 is divisible by 7, so the proofs of
+    exactly these documents must fail (NULLs stay, and with them their hashes).
+    """
+    docs = read(spark, tables_dir, "documents")
+    hashed = lambda n_chars: manifest.leaf("doc_id", "source", "lang", n_chars, "text")
+    copy = F.when(fold("doc_id", 7) == 0, hashed(F.col("n_chars") + 1))
+    proven = manifest.prove(docs.select("doc_id", "lang", hashed("n_chars").alias("leaf"), copy.alias("copy")), "doc_id", "lang")
+    m = F.col("manifest")
+    rows = proven.withColumn("folded_root", manifest.root_of(F.coalesce("copy", "leaf"), m["proof"]))
+    return rows.select("doc_id", "leaf", m["subroot"].alias("subroot"), m["root"].alias("root"),
+                       F.sha2(manifest.siblings(m["proof"]), 256).alias("proof_sha256"), "folded_root",
+                       (F.col("folded_root") == m["root"]).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the sixteen principal components, scaled to equal variances."""
+    rows = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(rows)
+    n, shares, error = (model.n, model.shares.tolist(), model.error) if model else (0, [], 0.0)
+    w = F.col("whitened")
+    found = whitening.whiten(rows, model).where(w.isNotNull())
+    return (found.select("vec_id", w["deviation"].alias("deviation"), F.posexplode(w["values"]).alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.lit(shares).cast("array<double>"), "i").alias("explained"), F.lit(error).alias("identity_error")))

@@ -7,6 +7,7 @@ A to Z only. Both hold byte by byte in UTF-8, so words are cut from encoded text
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,9 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows, written as a table to the shared folder and read back.
 
@@ -40,7 +44,20 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = new_workdir(df.sparkSession, "step")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    step = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Delete the folders that ``stored`` made for these steps, once nothing will read them again.
+
+    Other DataFrames are left alone."""
+    for step in steps:
+        if path := _FOLDERS.pop(step, None):
+            context = step.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fold(key: str, folds: int) -> Column:
