@@ -59,3 +59,23 @@ def trim_spaces(c: str | Column) -> Column:
 def utc_day(c: str | Column) -> Column:
     """A UTC timestamp truncated to midnight of its day, kept as a timestamp."""
     return F.date_trunc("day", _col(c))
+
+
+# How JSON is read everywhere: a bare NaN is a number, and texts stand in double quotes.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def is_enclosed_object(text: Column) -> Column:
+    """True when the text reads as an object that is a field of another object."""
+    field = F.from_json(F.concat(F.lit('{"_":'), text, F.lit("}")), "_ string", JSON_OPTIONS)["_"]
+    return F.coalesce(field.startswith("{"), F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one well-formed JSON object (NaN allowed); never NULL.
+
+    The JSON reader ignores what follows the value it was asked for. So the text is read twice, as the
+    only element of a list and as the field of an object: what ends the one early is an error in the other.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return F.coalesce(F.size(listed) == 1, F.lit(False)) & is_enclosed_object(text)

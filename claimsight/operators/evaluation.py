@@ -56,7 +56,8 @@ def provider_outcomes(flagged: DataFrame, truth: DataFrame) -> DataFrame:
                        outcome.alias("outcome"))
 
 
-def _ratio(num, den):
+def ratio(num, den):
+    """num / den as a double, NULL when nothing was counted below the line."""
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
@@ -69,8 +70,8 @@ def detection_metrics(outcomes: DataFrame) -> DataFrame:
                           fn.alias("false_negatives"))
     tp_, fp_, fn_ = F.col("true_positives"), F.col("false_positives"), F.col("false_negatives")
     return counts.select("true_positives", "false_positives", "false_negatives",
-                        _ratio(tp_, tp_ + fp_).alias("precision"),
-                        _ratio(tp_, tp_ + fn_).alias("recall"))
+                        ratio(tp_, tp_ + fp_).alias("precision"),
+                        ratio(tp_, tp_ + fn_).alias("recall"))
 
 
 def label_metrics(flagged: DataFrame, labels: DataFrame) -> DataFrame:
@@ -90,5 +91,5 @@ def label_metrics(flagged: DataFrame, labels: DataFrame) -> DataFrame:
                         F.count_if(~flag & ~fraud).alias("true_negatives"))
     tp_, fp_, fn_ = F.col("true_positives"), F.col("false_positives"), F.col("false_negatives")
     return counts.select("true_positives", "false_positives", "false_negatives", "true_negatives",
-                         _ratio(tp_, tp_ + fp_).alias("precision"),
-                         _ratio(tp_, tp_ + fn_).alias("recall"))
+                         ratio(tp_, tp_ + fp_).alias("precision"),
+                         ratio(tp_, tp_ + fn_).alias("recall"))

@@ -7,7 +7,7 @@ when its mean is more than three times that baseline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.parsing import utc_day
@@ -56,6 +56,12 @@ def trailing_baseline(daily: DataFrame, rows: int = 7, value: str = "avg_billed_
             .withColumn("_baseline_n", F.count(value).over(frame)))
 
 
+def exceeds_baseline(value: Column, total: Column, n: Column, factor: int) -> Column:
+    """The spike test of a value against the mean, total / n, of earlier ones; never NULL."""
+    spike = (n > 0) & (total > 0) & (value * n > total * F.lit(factor))
+    return F.coalesce(spike, F.lit(False))
+
+
 def flag_spikes(df: DataFrame, factor: int = 3, value: str = "avg_billed_amount",
                 flag: str = "is_billing_spike") -> DataFrame:
     """True exactly when the baseline is above 0 and ``value`` exceeds ``factor`` times it.
@@ -63,9 +69,8 @@ def flag_spikes(df: DataFrame, factor: int = 3, value: str = "avg_billed_amount"
     The test uses the unrounded baseline, sum / n, as ``value * n > factor * sum`` in exact decimal
     arithmetic; the flag is never NULL.
     """
-    s, n, v = F.col("_baseline_sum"), F.col("_baseline_n"), F.col(value)
-    spike = (n > 0) & (s > 0) & (v * n > s * F.lit(factor))
-    return df.withColumn(flag, F.coalesce(spike, F.lit(False))).drop("_baseline_sum", "_baseline_n")
+    spike = exceeds_baseline(F.col(value), F.col("_baseline_sum"), F.col("_baseline_n"), factor)
+    return df.withColumn(flag, spike).drop("_baseline_sum", "_baseline_n")
 
 
 def provider_daily_billing(silver: DataFrame, rows: int = 7, factor: int = 3) -> DataFrame:

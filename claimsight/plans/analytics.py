@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.parsing import parse_submitted_at
-from claimsight.operators import (audit, evaluation, gold, profiling, quality, reporting,
-                                  serving)
+from claimsight.operators import (audit, evaluation, gold, investigation, pricing, profiling, quality,
+                                  reporting, serving)
 from claimsight.operators.quality import Check
 from claimsight.plans.lakehouse import (claim_events, fact_from, mart_from, publish,
                                         silver_from)
@@ -222,6 +222,29 @@ def label_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.label_metrics(flagged, source_table(spark, tables_dir, "fraud_labels"))
 
 
+def spike_rule_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spike rule under 36 combinations of settings, scored against investigated fraud labels."""
+    return investigation.spike_rule_tuning(silver_from(spark, tables_dir), source_table(spark, tables_dir, "fraud_labels"))
+
+
+def investigation_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider: the risk that it inflates its bills, learned from all other investigated providers."""
+    levels = publish(spark, investigation.price_levels(silver_from(spark, tables_dir)), "provider_price_levels")
+    return investigation.investigation_priority(levels, source_table(spark, tables_dir, "fraud_labels"))
+
+
+# --- prices -------------------------------------------------------------------------------------
+
+def provider_peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each provider's median price per procedure against that of all providers billing it."""
+    return pricing.peer_comparison(silver_from(spark, tables_dir))
+
+
+def double_billed_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services billed by different claims for the same patient, procedure and day."""
+    return pricing.double_billed_services(silver_from(spark, tables_dir))
+
+
 # --- profiles -----------------------------------------------------------------------------------
 
 def approx_distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:

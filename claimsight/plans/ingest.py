@@ -84,6 +84,11 @@ def late_message_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.late_message_dates(claim_messages(spark, tables_dir))
 
 
+def landing_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing files' JSON fields by name and type, with how many lines and which files have them."""
+    return jsonl.field_profile(source_table(spark, tables_dir, "landing_lines"))
+
+
 def corrupt_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines that are not one JSON object: the batch ingest's bad-record report."""
     lines = source_table(spark, tables_dir, "landing_lines")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsight.functions.parsing import parse_submitted_at
+from claimsight.functions.parsing import JSON_OPTIONS, is_enclosed_object, parse_submitted_at
 from claimsight.schemas import CLAIM_FIELDS, MESSAGE_SCHEMA, RAW_CLAIM_SCHEMA
 from claimsight.sources.tables import with_submitted_date
 
@@ -32,9 +32,11 @@ def _decode_claims(messages: DataFrame, keep: list[str]) -> DataFrame:
     is read from a parsed variant, only for the rare messages in which a text field looks like one.
     """
     text = F.col("value").cast("string")
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(RAW_CLAIM_SCHEMA),
-                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    one_object = text.rlike(r"^\s*\{") & (F.size(listed) == 1)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(RAW_CLAIM_SCHEMA), JSON_OPTIONS)
+    # A text can only end the list itself if a list ends behind an object in it.
+    ends_list = text.rlike(r"\}\s*\]")
+    one_object = (text.rlike(r"^\s*\{") & (F.size(listed) == 1)
+                  & F.when(ends_list, is_enclosed_object(text)).otherwise(True))
     data = F.when(one_object, F.element_at(listed, 1))
     parsed = messages.select(data.alias("_claim"), text.alias("_text"), *keep)
     bracketed = {c: F.col(f"_claim.{c}").rlike(r"^([{\[]|true\z|false\z)")

@@ -226,3 +226,44 @@ def test_topic_in_part_files_streams_whole(spark, small_dir, tmp_path):
     topic = spark.read.parquet(f"{small_dir}/claim_messages.parquet")
     topic.repartition(3).write.parquet(f"{tmp_path}/claim_messages.parquet")
     assert ingest.stream_bronze_ingest(spark, str(tmp_path)).count() == topic.count()
+
+
+# Made-up values that close the list or object that the reader is in, and go on.
+ENDS_EARLY = ['{"claim_id":"a"}]', '{"claim_id":"a"}] more', '{"claim_id":"a"}],[{"claim_id":"b"}', '{"claim_id":"a"}}',
+              '{"claim_id":"a"},"b":{"x":1}', '{"claim_id":"a"},{"claim_id":"b"}', "{'claim_id':'a'}"]
+
+
+def test_text_after_an_object_makes_it_unreadable(spark):
+    from claimsight.sources.jsonl import corrupt_lines
+    good = ['{"claim_id":"a"}', ' {"claim_id":"a","more":[{"x":{"y":1}}]} ', '{"claim_id":"a","billed_amount":NaN}']
+    lines = spark.createDataFrame([(v,) for v in ENDS_EARLY + good], "line string")
+    decoded = messages.decode_messages(lines.select(F.encode("line", "UTF-8").alias("value"))).collect()
+    assert [r.claim_id for r in decoded] == [None] * len(ENDS_EARLY) + ["a"] * len(good)
+    assert all(v is None for r in decoded[:len(ENDS_EARLY)] for v in r)
+    assert {r.line for r in corrupt_lines(lines).collect()} == set(ENDS_EARLY)
+
+
+def json_kind(value):
+    names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    return names.get(type(value), "number")
+
+
+def test_field_profile(spark, odd_dir):
+    _, rows = duckdb_rows("SELECT file_name, line_no, line FROM landing_lines", odd_dir)
+    found = {}
+    for name, _, line in rows:
+        if strip_line(line).strip() and not is_corrupt(line):
+            for field, value in json.loads(strip_line(line)).items():
+                found.setdefault((field, json_kind(value)), []).append(name)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in I.landing_field_profile(spark, odd_dir).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in found.items()}
+
+
+def test_field_profile_of_odd_objects(spark):
+    from claimsight.sources.jsonl import field_profile
+    # Made-up lines: repeated, empty and escaped names, nested fields, and lines that aren't one object.
+    lines = ['{"a":1,"a":2,"A":"1"}', '{"a\\u0041":NaN,"":null}', '{"a":{"b":[1]},"é":true}', '[{"a":1}]', '{"a":1}]', "", None]
+    table = spark.createDataFrame([(f"f{i}", v) for i, v in enumerate(lines)], "file_name string, line string")
+    assert sorted(tuple(r) for r in field_profile(table).collect()) == [
+        ("", "null", 1, "f1", "f1"), ("A", "string", 1, "f0", "f0"), ("a", "number", 1, "f0", "f0"), ("a", "object", 1, "f2", "f2"),
+        ("aA", "number", 1, "f1", "f1"), ("é", "boolean", 1, "f2", "f2")]
