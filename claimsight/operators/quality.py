@@ -100,6 +100,37 @@ def all_passed(report: DataFrame) -> bool:
     return report.where(F.col("status") != "pass").limit(1).count() == 0
 
 
+def lakehouse_checks(dim: DataFrame, fact: DataFrame) -> list[Check]:
+    """The seven declared tests on the Gold tables."""
+    return [
+        Check("dim_providers", "unique", "provider_id", unique(dim, "provider_id")),
+        Check("dim_providers", "not_null", "provider_id", not_null(dim, "provider_id")),
+        Check("dim_providers", "accepted_range", "total_billed",
+              accepted_range(dim, "total_billed", min_value=0)),
+        Check("fct_provider_daily_billing", "not_null", "provider_id",
+              not_null(fact, "provider_id")),
+        Check("fct_provider_daily_billing", "relationships", "provider_id",
+              relationships(fact, "provider_id", dim, "provider_id")),
+        Check("fct_provider_daily_billing", "not_null", "claim_date",
+              not_null(fact, "claim_date")),
+        Check("fct_provider_daily_billing", "accepted_values", "is_billing_spike",
+              accepted_values(fact, "is_billing_spike", [True, False])),
+    ]
+
+
+def serving_checks(mart: DataFrame) -> list[Check]:
+    """The four declared tests on the serving mart."""
+    return [
+        Check("mart_fraud_signals", "not_null", "provider_id", not_null(mart, "provider_id")),
+        Check("mart_fraud_signals", "not_null", "claim_date", not_null(mart, "claim_date")),
+        Check("mart_fraud_signals", "accepted_values", "is_billing_spike",
+              accepted_values(mart, "is_billing_spike", [True, False])),
+        Check("mart_fraud_signals", "accepted_range", "spike_ratio",
+              accepted_range(mart, "spike_ratio", min_value=0,
+                                     where=F.col("spike_ratio").isNotNull())),
+    ]
+
+
 def freshness(df: DataFrame, column: Column | str, source: str, warn_after: timedelta,
               error_after: timedelta, now: datetime) -> DataFrame:
     """Grade the age of the newest ``column`` value: 'pass', 'warn' or 'error'.

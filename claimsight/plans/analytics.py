@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from claimsight.functions.parsing import parse_submitted_at
 from claimsight.operators import (audit, evaluation, gold, investigation, pricing, profiling, quality,
                                   reporting, serving)
-from claimsight.operators.quality import Check
 from claimsight.plans.lakehouse import (claim_events, fact_from, mart_from, publish,
                                         silver_from)
 from claimsight.sources.tables import source_table
@@ -132,37 +131,6 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "claim_id")
 
 
-def lakehouse_checks(dim: DataFrame, fact: DataFrame) -> list[Check]:
-    """The seven declared tests on the Gold tables."""
-    return [
-        Check("dim_providers", "unique", "provider_id", quality.unique(dim, "provider_id")),
-        Check("dim_providers", "not_null", "provider_id", quality.not_null(dim, "provider_id")),
-        Check("dim_providers", "accepted_range", "total_billed",
-              quality.accepted_range(dim, "total_billed", min_value=0)),
-        Check("fct_provider_daily_billing", "not_null", "provider_id",
-              quality.not_null(fact, "provider_id")),
-        Check("fct_provider_daily_billing", "relationships", "provider_id",
-              quality.relationships(fact, "provider_id", dim, "provider_id")),
-        Check("fct_provider_daily_billing", "not_null", "claim_date",
-              quality.not_null(fact, "claim_date")),
-        Check("fct_provider_daily_billing", "accepted_values", "is_billing_spike",
-              quality.accepted_values(fact, "is_billing_spike", [True, False])),
-    ]
-
-
-def serving_checks(mart: DataFrame) -> list[Check]:
-    """The four declared tests on the serving mart."""
-    return [
-        Check("mart_fraud_signals", "not_null", "provider_id", quality.not_null(mart, "provider_id")),
-        Check("mart_fraud_signals", "not_null", "claim_date", quality.not_null(mart, "claim_date")),
-        Check("mart_fraud_signals", "accepted_values", "is_billing_spike",
-              quality.accepted_values(mart, "is_billing_spike", [True, False])),
-        Check("mart_fraud_signals", "accepted_range", "spike_ratio",
-              quality.accepted_range(mart, "spike_ratio", min_value=0,
-                                     where=F.col("spike_ratio").isNotNull())),
-    ]
-
-
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven declared tests over the stored Gold tables and mart, as one report.
 
@@ -172,11 +140,11 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = publish(spark, silver_from(spark, tables_dir), "stg_claims__submitted")
     dim = publish(spark, gold.dim_providers(silver), "dim_providers")
     fact = publish(spark, gold.provider_daily_billing(silver), "fct_provider_daily_billing")
-    report = quality.run_checks(spark, lakehouse_checks(dim, fact))
+    report = quality.run_checks(spark, quality.lakehouse_checks(dim, fact))
     mart = serving.fraud_signals(serving.serving_billing(fact))
     if report.where("failures > 0").isEmpty():
         mart = publish(spark, mart, "mart_fraud_signals")
-    return report.unionAll(quality.run_checks(spark, serving_checks(mart)))
+    return report.unionAll(quality.run_checks(spark, quality.serving_checks(mart)))
 
 
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
