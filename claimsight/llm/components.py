@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.llm.texts import stored
+from claimsight.llm.texts import discard, stored
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -41,8 +41,10 @@ def connected_components(edges: DataFrame, known: DataFrame | None = None) -> Da
         first = both.groupBy("a").agg(F.min(F.struct(order("b").alias("o"), F.col("b").alias("n"))).alias("m"))
         own = F.struct(order("a").alias("o"), F.col("a").alias("n"))
         joined = stored(first.select(F.col("a").alias("old"), F.least("m", own)["n"].alias("new")))
+        earlier = found, edges, joined
         found = stored(found.join(joined, F.col("component") == F.col("old"), "left")
                        .select("node", F.coalesce("new", "component").alias("component")))
         edges = _renamed(edges, joined)
+        discard(*earlier)
         salt += 1
     return found

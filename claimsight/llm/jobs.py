@@ -136,7 +136,6 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = whitening.fit(rows)
     n, shares, error = (model.n, model.shares.tolist(), model.error) if model else (0, [], 0.0)
     w = F.col("whitened")
-    found = whitening.whiten(rows, model).where(w.isNotNull())
-    return (found.select("vec_id", w["deviation"].alias("deviation"), F.posexplode(w["values"]).alias("i", "whitened"))
+    return (whitening.whiten(rows, model).select("vec_id", w["deviation"].alias("deviation"), F.posexplode(w["values"]).alias("i", "whitened"))
             .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(F.lit(shares).cast("array<double>"), "i").alias("explained"), F.lit(error).alias("identity_error")))

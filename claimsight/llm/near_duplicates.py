@@ -1,9 +1,10 @@
 """Near-duplicate texts: MinHash bands propose pairs, odd sketches sift them, full sets decide.
 
-Equal texts form a class, and only classes are compared, so exact copies cost nothing. Classes that share a band of MinHash values are candidates. In every such bucket all
-classes are first compared with one of them, the pivot. What that leaves unconnected is compared
-with the whole bucket. Together this tests every pair in a bucket that could join two groups,
-without listing the pairs inside a group of copies.
+Equal texts form a class, and only classes are compared, so exact copies cost nothing. Classes that
+share a band of MinHash values are candidates. In every such bucket all classes are first compared with
+one of them, the pivot. Further pivots are taken from what that leaves unconnected, more in each round, until
+the rest of the bucket is one group. This tests every pair in a bucket that could join two groups, without
+listing the pairs inside a group of near copies.
 
 An odd sketch folds a text's MinHash values into a small bitmap by flipping a bit for each. The bits
 in which two sketches differ estimate how many values differ, most precisely for similar texts.
@@ -18,15 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.functions.joins import broadcast_if_small
+from claimsight.functions.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from claimsight.llm.components import connected_components
-from claimsight.llm.texts import grouped, mix, small_batches, stored, word_hashes
+from claimsight.llm.texts import discard, grouped, mix, small_batches, stored, word_hashes
 
 # At a similarity of 0.8 a pair shares none of the 32 bands of 6 values with probability 6e-5.
 BANDS, BAND_VALUES = 32, 6
 SKETCH_BITS = 512
 # Standard deviations below the threshold's expected sketch distance at which a pair is still checked.
 MARGIN = 5
+# How many times more pivots a bucket gets in each round.
+PIVOT_GROWTH = 8
 
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, BANDS * BAND_VALUES, 1), dtype=np.uint32)
 _SEEDS[1] |= np.uint32(1)
@@ -128,35 +131,69 @@ def _may_match(a: Column, b: Column, percent: int) -> Column:
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, shingle: int, percent: int) -> DataFrame:
     """Those pairs of classes (a, b) whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("text"))
-                  .join(broadcast_if_small(wanted), "node").dropDuplicates(["node"])
-                  .select("node", _hashed(shingle)("text").alias("found")))
-    return stored(pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
-                  .where(_similar(percent)("_a", "_b")).select("a", "b"))
+    texts = docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("text"))
+    # Copies of a text are dropped before texts are dealt out by class.
+    if wanted.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        texts = texts.join(F.broadcast(wanted), "node").dropDuplicates(["node"])
+    else:
+        texts = texts.dropDuplicates(["node"]).join(wanted, "node")
+    sets = stored(texts.select("node", _hashed(shingle)("text").alias("found")))
+    links = stored(pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
+                   .where(_similar(percent)("_a", "_b")).select("a", "b"))
+    discard(sets)
+    return links
+
+
+def _pivots(members: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Up to ``most`` classes of each bucket (pivot, pivot_part), and the members (bucket, node, part) of the
+    buckets that have more than one part.
+
+    If no more than ``most`` classes lie outside a bucket's largest part, they are taken, which finishes the bucket.
+    Otherwise any are: most come from the largest part and connect to it whatever is linked with many of its
+    members. Those with the most company in all their buckets go first, as the text that others were made from has."""
+    sizes = members.groupBy("bucket", "part").count()
+    largest = (sizes.groupBy("bucket").agg(F.sum("count").alias("all"), F.max(F.struct("count", "part")).alias("largest"))
+               .where(F.col("largest.count") < F.col("all")))
+    members = members.join(largest, "bucket")
+    few = F.col("all") - F.col("largest.count") <= most
+    share = F.when(few, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(most)))
+    pivots = (members.where(~few | (F.col("part") != F.col("largest.part"))).groupBy("bucket", share.alias("share"))
+              .agg(F.max(F.struct("company", "node", "part")).alias("m")).select("bucket", F.col("m.node").alias("pivot"), F.col("m.part").alias("pivot_part")))
+    return stored(pivots), members.select("bucket", "node", "company", "part")
 
 
 def _parts(classes: DataFrame, percent: int, confirm) -> DataFrame:
-    """The component of every class that is linked with another."""
-    about = classes.select("node", F.struct("node", "n", "sketch").alias("about"))
-    bands = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = (bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-              .where("pivot <> last").drop("last"))
-    members = stored(bands.join(shared, "bucket"))
-    near = (members.where("node <> pivot").select("node", "pivot").distinct()
-            .join(about.toDF("node", "x"), "node").join(about.toDF("pivot", "y"), "pivot")
-            .where(_may_match(F.col("x"), F.col("y"), percent)))
-    parts = connected_components(confirm(stored(near.select(F.col("node").alias("a"), F.col("pivot").alias("b")))))
-    part = lambda node: F.coalesce("component", node)
-    members = stored(members.join(parts, "node", "left").withColumn("part", part("node")).drop("component")
-                     .join(parts.withColumnRenamed("node", "pivot"), "pivot", "left")
-                     .withColumn("apart", F.col("part") != part("pivot")).drop("component"))
-    apart = members.where("apart").join(about, "node").select("bucket", F.col("part").alias("p"), F.col("about").alias("x"))
-    others = (members.where("node <> pivot").join(apart.select("bucket").distinct(), "bucket", "left_semi")
-              .join(about, "node").select("bucket", F.col("part").alias("q"), F.col("about").alias("y")))
-    x, y = F.col("x"), F.col("y")
-    pairs = stored(apart.join(others, "bucket").where((F.col("p") != F.col("q")) & _may_match(x, y, percent))
-                   .select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b")).distinct())
-    return parts if pairs.isEmpty() else connected_components(confirm(pairs), parts)
+    """The component of every class that is linked with another.
+
+    A class that was compared with all others of a bucket is done there. A bucket is finished once all
+    members that aren't done belong to one component."""
+    about = classes.select("node", F.struct("n", "sketch").alias("about"))
+    bands = classes.select(F.explode("bands").alias("bucket"), "node")
+    shared = stored(bands.join(bands.groupBy("bucket").count().where("count > 1"), "bucket"))
+    company = shared.groupBy("node").agg(F.sum("count").alias("company"))
+    members = stored(shared.join(company, "node").select("bucket", "node", "company", F.col("node").alias("part")))
+    discard(shared)
+    parts, most = None, 1
+    while True:
+        pivots, open_members = _pivots(members, most)
+        if pivots.isEmpty():
+            discard(members, pivots)
+            return parts if parts is not None else connected_components(pivots.select(F.col("pivot").alias("a"), F.col("pivot").alias("b")))
+        pairs = (open_members.join(pivots, "bucket").where("part <> pivot_part")
+                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+                 .join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(_may_match(F.col("x"), F.col("y"), percent)))
+        pairs = stored(pairs.select("a", "b"))
+        links = confirm(pairs)
+        left = open_members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
+        if not links.isEmpty():
+            before, parts = parts, connected_components(links, parts)
+            if before is not None:
+                discard(before)
+            left = (left.drop("part").join(parts, "node", "left")
+                    .select("bucket", "node", "company", F.coalesce("component", "node").alias("part")))
+        left = stored(left)
+        discard(members, pivots, pairs, links)
+        members, most = left, most * PIVOT_GROWTH
 
 
 def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -171,6 +208,7 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -
     keys = worded.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"))
     classes = stored(worded.dropDuplicates(["node"]).select("node", "n", "bands", "sketch"))
     parts = _parts(classes, percent, lambda pairs: _confirmed(pairs, docs, text, shingle, percent))
+    discard(classes)
     least = keys.join(parts, "node").groupBy("component").agg(F.min("key").alias("component_id"))
     groups = (parts.join(least, "component").select("node", "component_id")
               .union(keys.where("copies > 1").join(parts, "node", "left_anti").select("node", "key")))

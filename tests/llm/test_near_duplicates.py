@@ -86,3 +86,18 @@ def test_edges_join_known_components(spark):
     found = {r.node: r.component for r in connected_components(table([(2, 3), (6, 7), (8, 9)]), known).collect()}
     assert len({found[n] for n in (1, 2, 3, 4)}) == len({found[n] for n in (5, 6, 7)}) == 1
     assert set(found) == set(range(1, 10)) and len(set(found.values())) == 3
+
+
+def test_pairs_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    """Copies of one text with other edits each: most pairs are links, but not all, and none has all."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(200)]
+    counts, confirm = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *more: counts.append(pairs.count()) or confirm(pairs, *more))
+    for copies in (100, 500):
+        counts.clear()
+        texts = {d: " ".join(f"x{rng.random()}" if rng.random() < 0.02 else w for w in base) for d in range(copies)}
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+        least, _ = plain(texts, 2)
+        assert {r.doc_id: r.component_id for r in near_duplicates.summary(docs, shingle=2).collect()} == least
+        assert sum(counts) < 25 * copies
