@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimsight.schemas import CHECK_REPORT_SCHEMA
@@ -44,6 +44,15 @@ def accepted_values(df: DataFrame, column: str, values) -> DataFrame:
     return present.where(~F.col(column).isin(list(values)))
 
 
+def _outside(column: str, min_value=None, max_value=None, inclusive: bool = True) -> Column:
+    c, outside = F.col(column), F.lit(False)
+    if min_value is not None:
+        outside = outside | ((c < min_value) if inclusive else (c <= min_value))
+    if max_value is not None:
+        outside = outside | ((c > max_value) if inclusive else (c >= max_value))
+    return c.isNotNull() & outside
+
+
 def accepted_range(df: DataFrame, column: str, min_value=None, max_value=None,
                    inclusive: bool = True, where: str | Column | None = None) -> DataFrame:
     """Rows (under the optional ``where`` filter) whose non-NULL value lies outside the bounds.
@@ -51,20 +60,23 @@ def accepted_range(df: DataFrame, column: str, min_value=None, max_value=None,
     Spark orders NaN above every number, so NaN fails a maximum and passes a minimum.
     """
     rows = df.where(where) if where is not None else df
-    c = F.col(column)
-    outside = F.lit(False)
-    if min_value is not None:
-        outside = outside | ((c < min_value) if inclusive else (c <= min_value))
-    if max_value is not None:
-        outside = outside | ((c > max_value) if inclusive else (c >= max_value))
-    return rows.where(c.isNotNull() & outside)
+    return rows.where(_outside(column, min_value, max_value, inclusive))
+
 
+def relationships(child: DataFrame, column: str, parent: DataFrame, field: str,
+                  reduce_parent: bool = False) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no ``field`` value of ``parent`` (anti join).
 
-def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no ``field`` value of ``parent`` (anti join)."""
+    Set ``reduce_parent`` for a child far smaller than its parent: only the parent keys that it names
+    then reach the join, and a parent isn't shuffled whole if Spark finds the child's keys small enough
+    to broadcast.
+    """
+    keyed = child.where(F.col(column).isNotNull())
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return (child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
+    if reduce_parent:
+        named = keyed.select(F.col(column).alias("_child_key"))
+        keys = keys.join(named, F.col("_parent_key") == F.col("_child_key"), "left_semi").distinct()
+    return keyed.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -77,22 +89,51 @@ class Check:
     meta: dict = field(default_factory=dict)
 
 
-def run_checks(spark, checks: list[Check]) -> DataFrame:
+@dataclass(frozen=True)
+class RowRule:
+    """A declared test that a row passes or fails by itself; ``fails`` is true for the rows that fail."""
+    table_name: str
+    check_name: str
+    column_name: str
+    fails: Column
+
+    def check(self, df: DataFrame) -> Check:
+        return Check(self.table_name, self.check_name, self.column_name, df.where(self.fails))
+
+
+class WriteCounts:
+    """Counts the rows that break each rule while they are written, which spares reading them again."""
+
+    def __init__(self, rules: list[RowRule]):
+        self.rules, self._observed = rules, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows; write them, and nothing else, before asking for the counts."""
+        broken = [F.count_if(rule.fails).alias(f"rule_{i}") for i, rule in enumerate(self.rules)]
+        return rows.observe(self._observed, *broken)
+
+    def results(self) -> list[tuple]:
+        counts = self._observed.get
+        return [_result(rule, counts.get(f"rule_{i}") or 0) for i, rule in enumerate(self.rules)]
+
+
+def _result(check: Check | RowRule, failures: int) -> tuple:
+    return (check.table_name, check.check_name, check.column_name, int(failures), "fail" if failures else "pass")
+
+
+def run_checks(spark, checks: list[Check], written: list[WriteCounts] = ()) -> DataFrame:
     """Evaluate checks into a report of (table, check, column, failures, status).
 
     All checks are counted in one job: each check's failing rows are tagged with the check's number,
     the tagged rows are unioned and counted per tag. Shared inputs are scanned once (identical
-    shuffles are reused), and only one count per check reaches the driver.
+    shuffles are reused), and only one count per check reaches the driver. The report begins with the
+    rules that were counted when the tables were ``written``.
     """
-    if not checks:
-        return spark.createDataFrame([], CHECK_REPORT_SCHEMA)
-    tagged = [chk.failing.select(F.lit(i).alias("_check")) for i, chk in enumerate(checks)]
-    counts = dict(reduce(DataFrame.unionAll, tagged).groupBy("_check").count().collect())
-    rows = []
-    for i, chk in enumerate(checks):
-        failures = int(counts.get(i, 0))
-        rows.append((chk.table_name, chk.check_name, chk.column_name, failures,
-                     "pass" if failures == 0 else "fail"))
+    rows = [result for counts in written for result in counts.results()]
+    if checks:
+        tagged = [chk.failing.select(F.lit(i).alias("_check")) for i, chk in enumerate(checks)]
+        counts = dict(reduce(DataFrame.unionAll, tagged).groupBy("_check").count().collect())
+        rows += [_result(chk, counts.get(i, 0)) for i, chk in enumerate(checks)]
     return spark.createDataFrame(rows, CHECK_REPORT_SCHEMA)
 
 
@@ -100,35 +141,41 @@ def all_passed(report: DataFrame) -> bool:
     return report.where(F.col("status") != "pass").limit(1).count() == 0
 
 
+def dimension_rules() -> list[RowRule]:
+    table = "dim_providers"
+    return [RowRule(table, "not_null", "provider_id", F.col("provider_id").isNull()),
+            RowRule(table, "accepted_range", "total_billed", _outside("total_billed", min_value=0))]
+
+
+def fact_rules(table: str = "fct_provider_daily_billing") -> list[RowRule]:
+    """What holds for each row of the daily fact, and of the mart made from it."""
+    spike = F.col("is_billing_spike")
+    return [RowRule(table, "not_null", "provider_id", F.col("provider_id").isNull()),
+            RowRule(table, "not_null", "claim_date", F.col("claim_date").isNull()),
+            RowRule(table, "accepted_values", "is_billing_spike", spike.isNotNull() & ~spike.isin(True, False))]
+
+
+def mart_rules() -> list[RowRule]:
+    """The four declared tests on the serving mart."""
+    table = "mart_fraud_signals"
+    return [*fact_rules(table), RowRule(table, "accepted_range", "spike_ratio", _outside("spike_ratio", min_value=0))]
+
+
+def key_checks(dim: DataFrame, fact: DataFrame) -> list[Check]:
+    """The declared tests on the Gold tables that compare rows with one another."""
+    return [Check("dim_providers", "unique", "provider_id", unique(dim, "provider_id")),
+            Check("fct_provider_daily_billing", "relationships", "provider_id",
+                  relationships(fact, "provider_id", dim, "provider_id"))]
+
+
 def lakehouse_checks(dim: DataFrame, fact: DataFrame) -> list[Check]:
     """The seven declared tests on the Gold tables."""
-    return [
-        Check("dim_providers", "unique", "provider_id", unique(dim, "provider_id")),
-        Check("dim_providers", "not_null", "provider_id", not_null(dim, "provider_id")),
-        Check("dim_providers", "accepted_range", "total_billed",
-              accepted_range(dim, "total_billed", min_value=0)),
-        Check("fct_provider_daily_billing", "not_null", "provider_id",
-              not_null(fact, "provider_id")),
-        Check("fct_provider_daily_billing", "relationships", "provider_id",
-              relationships(fact, "provider_id", dim, "provider_id")),
-        Check("fct_provider_daily_billing", "not_null", "claim_date",
-              not_null(fact, "claim_date")),
-        Check("fct_provider_daily_billing", "accepted_values", "is_billing_spike",
-              accepted_values(fact, "is_billing_spike", [True, False])),
-    ]
+    return [*key_checks(dim, fact), *(r.check(dim) for r in dimension_rules()), *(r.check(fact) for r in fact_rules())]
 
 
 def serving_checks(mart: DataFrame) -> list[Check]:
     """The four declared tests on the serving mart."""
-    return [
-        Check("mart_fraud_signals", "not_null", "provider_id", not_null(mart, "provider_id")),
-        Check("mart_fraud_signals", "not_null", "claim_date", not_null(mart, "claim_date")),
-        Check("mart_fraud_signals", "accepted_values", "is_billing_spike",
-              accepted_values(mart, "is_billing_spike", [True, False])),
-        Check("mart_fraud_signals", "accepted_range", "spike_ratio",
-              accepted_range(mart, "spike_ratio", min_value=0,
-                                     where=F.col("spike_ratio").isNotNull())),
-    ]
+    return [rule.check(mart) for rule in mart_rules()]
 
 
 def freshness(df: DataFrame, column: Column | str, source: str, warn_after: timedelta,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators import gold, quality, serving, silver
-from claimsight.operators.quality import lakehouse_checks, serving_checks
+from claimsight.operators.quality import WriteCounts, dimension_rules, fact_rules, key_checks, mart_rules
 from claimsight.schemas import CLAIM_FIELDS
 from claimsight.session import ensure_utc
 from claimsight.sources.tables import append_bronze, read_bronze
@@ -76,6 +76,7 @@ class StandingTables:
         """Add a day's raw claims and bring every table up to date; return the report of the checks that ran.
 
         Valid claims without a submission time are set apart in the quarantine table and don't reach Gold.
+        Checks that look at single rows are counted while a table is written; only the others read it again.
         The serving table and the mart are replaced only once all checks on Gold and then on
         the new mart have passed. Each mart row says whether the same provider-day was a spike in the mart it
         replaces (``was_billing_spike``, NULL if it had no such row). A run that broke off can be repeated:
@@ -86,9 +87,10 @@ class StandingTables:
         clean = self._latest(raw, before, added).transform(silver.valid_claims).transform(silver.normalize_claims)
         self.replace(QUARANTINE, clean.where("submitted_at is null"))
         claims = self.replace(CLAIMS, clean.where("submitted_at is not null"))
-        providers = self.replace(PROVIDERS, gold.dim_providers(claims))
-        fact = self.replace(FACT, gold.provider_daily_billing(claims))
-        report = quality.run_checks(self.spark, lakehouse_checks(providers, fact))
+        rules = WriteCounts(dimension_rules()), WriteCounts(fact_rules())
+        providers = self.replace(PROVIDERS, rules[0].watch(gold.dim_providers(claims)))
+        fact = self.replace(FACT, rules[1].watch(gold.provider_daily_billing(claims)))
+        report = quality.run_checks(self.spark, key_checks(providers, fact), rules)
         if not quality.all_passed(report):
             return report
         served = self.stage(SERVED, serving.serving_billing(fact))
@@ -98,8 +100,9 @@ class StandingTables:
             signals = signals.join(known, ["provider_id", "claim_date"], "left").select(*signals.columns, "was_billing_spike")
         else:
             signals = signals.withColumn("was_billing_spike", F.lit(None).cast("boolean"))
-        mart = self.stage(MART, signals)
-        report = report.unionByName(quality.run_checks(self.spark, serving_checks(self.spark.read.parquet(mart))))
+        rules = WriteCounts(mart_rules())
+        mart = self.stage(MART, rules.watch(signals))
+        report = report.unionByName(quality.run_checks(self.spark, [], [rules]))
         if quality.all_passed(report):
             self.switch(SERVED, served)
             self.switch(MART, mart)

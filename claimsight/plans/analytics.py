@@ -128,7 +128,7 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections that name claim ids the claims table lacks."""
     corrections = source_table(spark, tables_dir, "claim_corrections")
     return quality.relationships(corrections, "claim_id", claim_events(spark, tables_dir),
-                                 "claim_id")
+                                 "claim_id", reduce_parent=True)
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

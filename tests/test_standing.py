@@ -65,6 +65,23 @@ def test_failed_check_keeps_yesterdays_mart(spark, monkeypatch):
     assert tables.read(S.MART).count() == 2
 
 
+def test_first_day_without_claims(spark):
+    tables = tables_for(spark, "nothing")
+    report = tables.refresh(spark.createDataFrame([], RAW_CLAIM_SCHEMA)).collect()
+    assert len(report) == 11 and {r.status for r in report} == {"pass"} and tables.read(S.MART).count() == 0
+
+
+def test_counts_during_a_write_equal_the_checks(spark):
+    # Made-up rows: two without a provider, one below zero.
+    rows = spark.createDataFrame([(None, 1.0), (None, None), ("p1", -1.0), ("p2", 0.0)], "provider_id string, total_billed double")
+    rules = S.WriteCounts(S.dimension_rules())
+    folder = f"{new_workdir(spark, 'counted')}/rows"
+    rules.watch(rows).write.parquet(folder)
+    counted = S.quality.run_checks(spark, [], [rules]).collect()
+    assert counted == S.quality.run_checks(spark, [r.check(spark.read.parquet(folder)) for r in S.dimension_rules()]).collect()
+    assert [r.failures for r in counted] == [2, 1]
+
+
 def test_run_that_broke_off_is_made_up_for(spark, monkeypatch):
     tables = tables_for(spark, "broken")
     tables.refresh(spark.createDataFrame(CLAIMS[:1], RAW_CLAIM_SCHEMA))
