@@ -76,6 +76,18 @@ def diff_versions(old: DataFrame, new: DataFrame, key: str = "claim_id",
             .select(key, F.col("_old").alias(f"old_{column}"), F.col("_new").alias(f"new_{column}")))
 
 
+def changed_amounts(base: DataFrame, corrections: DataFrame, old: int, new: int) -> DataFrame:
+    """Old and new amount of every claim whose amount differs between two versions.
+
+    Only claims corrected after the earlier version and up to the later one can differ, so the others
+    are left out before either version is built.
+    """
+    first, last = sorted((old, new))
+    between = corrections.where((F.col("version") > first) & (F.col("version") <= last)).select("claim_id")
+    touched = base.join(between, "claim_id", "left_semi")
+    return diff_versions(as_of(touched, corrections, old), as_of(touched, corrections, new))
+
+
 def _utc_naive(ts: datetime) -> datetime:
     return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
 
@@ -83,8 +95,8 @@ def _utc_naive(ts: datetime) -> datetime:
 class VersionedClaims:
     """A claims table with numbered versions: a base load plus appended correction rows.
 
-    ``root`` holds ``base`` (version 0, written once by ``load``) and ``corrections``. Updates
-    never rewrite the base, so every earlier version stays readable with ``as_of``.
+    ``root`` holds ``base`` (version 0, written once by ``load``), ``load`` (when that was) and
+    ``corrections``. Updates never rewrite the base, so every earlier version stays readable with ``as_of``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -94,14 +106,16 @@ class VersionedClaims:
         self.root = root.rstrip("/")
         self.base_path = f"{self.root}/base"
         self.corrections_path = f"{self.root}/corrections"
-        self.load_time: datetime | None = None
+        self.load_path = f"{self.root}/load"
 
     def load(self, claims: DataFrame, load_time: datetime | None = None) -> None:
         """Load ``claims`` as version 0 of a new table and start an empty correction log."""
         write_table(claims.select(*CLAIM_FIELDS), self.base_path, mode="errorifexists")
         write_table(self.spark.createDataFrame([], CORRECTION_SCHEMA), self.corrections_path,
                     mode="errorifexists")
-        self.load_time = _utc_naive(load_time or datetime.now(timezone.utc))
+        when = _utc_naive(load_time or datetime.now(timezone.utc))
+        write_table(self.spark.createDataFrame([(when.isoformat(),)], "loaded_at string"), self.load_path,
+                    mode="errorifexists")
 
     def base(self) -> DataFrame:
         return read_table(self.spark, self.base_path).select(*CLAIM_FIELDS)
@@ -118,7 +132,8 @@ class VersionedClaims:
         """Record a new version setting the amount on every claim matching ``condition``.
 
         The matching claim ids are found by Spark and appended as correction rows; returns the new
-        version number.
+        version number. A claim is corrected as a whole: if the condition matches one delivery of it,
+        all its deliveries take the amount.
         """
         version = self.current_version() + 1
         when = _utc_naive(committed_at or datetime.now(timezone.utc))
@@ -137,4 +152,5 @@ class VersionedClaims:
         return as_of(self.base(), self.corrections(), version)
 
     def history(self) -> DataFrame:
-        return change_history(self.corrections(), self.load_time or datetime(1970, 1, 1), self.spark)
+        loaded_at = read_table(self.spark, self.load_path).first()["loaded_at"]
+        return change_history(self.corrections(), datetime.fromisoformat(loaded_at), self.spark)

@@ -59,8 +59,9 @@ def synthetic_claims(spark: SparkSession, catalog: DataFrame, n: int = 50_000, p
               .withColumn("_proc", pick(seed, "procedure", n_procs, F.col("_row")).cast("int"))
               .withColumn("_us", start_us + pick(seed, "time", span_us, F.col("_row")))
               .join(broadcast_if_small(procs), "_proc"))
-    width = ((F.col("high_amount") - F.col("low_amount")) * 100).cast("bigint") + 1
-    cents = (F.col("low_amount") * 100).cast("bigint") + F.pmod(
+    in_cents = lambda c: F.round(F.col(c) * 100).cast("bigint")
+    width = in_cents("high_amount") - in_cents("low_amount") + 1
+    cents = in_cents("low_amount") + F.pmod(
         F.xxhash64(F.lit(seed), F.lit("amount"), F.col("_row")), width)
     return claims.select(
         "claim_id", "patient_id", "provider_id", "procedure_code", "procedure_desc",

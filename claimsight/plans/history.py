@@ -46,10 +46,8 @@ def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old (version 0) and new (version 24) amount of every claim whose amount changed."""
-    base = claim_events(spark, tables_dir)
-    fixes = claim_corrections(spark, tables_dir)
-    return corrections.diff_versions(corrections.as_of(base, fixes, 0),
-                                     corrections.as_of(base, fixes, LATEST_VERSION))
+    return corrections.changed_amounts(claim_events(spark, tables_dir), claim_corrections(spark, tables_dir),
+                                       0, LATEST_VERSION)
 
 
 def daily_billing_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +123,7 @@ def compact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Bronze table compacted into a new location (at most 1,000,000 rows per file)."""
     source = read_bronze(spark, bronze_from_events(spark, tables_dir))
     target = f"{new_workdir(spark, 'compacted')}/claims_submitted"
-    layout.compact(source, target, rows_per_file=ROWS_PER_FILE)
+    layout.compact(source, target, rows_per_file=ROWS_PER_FILE, lookup="claim_id")
     return read_bronze(spark, target)
 
 

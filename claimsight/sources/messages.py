@@ -107,15 +107,16 @@ def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",
     """Publish keyed messages so that every message of one key lands in one partition.
 
     With ``fmt="kafka"`` the rows go to the broker named in ``options`` (the connector honours the
-    ``partition`` column); otherwise each partition is a folder ``partition=<n>`` under ``target``.
+    ``partition`` column); otherwise each partition is a folder ``partition=<n>`` under ``target``,
+    and a rebalance before the write gives it few files, more only where it is large.
     """
     rows = messages.select("key", "value",
                            key_partition(F.col("key"), F.col("value"), partitions).alias("partition"))
     if fmt == "kafka":
         rows.write.format("kafka").options(**(options or {})).save()
         return
-    rows.write.mode("append").format(fmt).options(**(options or {})) \
-        .partitionBy("partition").save(target)
+    (rows.hint("rebalance", "partition").write.mode("append").format(fmt).options(**(options or {}))
+     .partitionBy("partition").save(target))
 
 
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
@@ -129,11 +130,15 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:
-    """Per key delivered more than once: deliveries, distinct payloads, partitions, first and last."""
+    """Per key delivered more than once: deliveries, distinct payloads, partitions, first and last.
+
+    Payloads are told apart by their SHA-256, so only digests are shuffled. A key's set of partitions is
+    bounded by the topic's partition count.
+    """
     return (messages.where(F.col("key").isNotNull()).groupBy("key")
             .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.count_distinct("value").alias("distinct_values"),
-                 F.count_distinct("partition").alias("partitions"),
+                 F.count_distinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"),
+                 F.size(F.collect_set("partition")).cast("bigint").alias("partitions"),
                  F.min("timestamp").alias("first_at"),
                  F.max("timestamp").alias("last_at"))
             .where(F.col("deliveries") > 1)

@@ -89,6 +89,34 @@ def test_compaction_keeps_rows_and_bounds_files(spark, odd_dir):
     assert per_file <= 7
 
 
+def _rows_scanned(df):
+    """Rows that the scan hands on: those of the row groups that it can't skip."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    while plan.children().size():
+        plan = plan.children().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_lookup_in_a_compacted_table_skips_files_by_bloom_filter(spark, odd_dir):
+    bronze, root = I.bronze_append(spark, odd_dir), spark.sparkContext.getCheckpointDir()
+    ids = bronze.where("claim_id is not null").select("claim_id").distinct().orderBy("claim_id").collect()
+    wanted = ids[len(ids) // 2][0]
+    found = []
+    for name, column in ("filtered", "claim_id"), ("plain", None):
+        layout.compact(bronze, f"{root}/{name}-lookup", rows_per_file=50, lookup=column)
+        hit = layout.lookup(spark.read.option("parquet.filter.dictionary.enabled", "false").parquet(f"{root}/{name}-lookup"), "claim_id", wanted)
+        found.append((_rows_scanned(hit), hit.count()))
+    (few, a), (many, b) = found
+    assert a == b > 0 and few * 4 < many
+
+
+def test_reopened_table_remembers_its_load(spark, odd_dir):
+    table, _ = H.claim_correction_on(spark, spark.read.parquet(f"{odd_dir}/claim_events.parquet"))
+    again = H.VersionedClaims(spark, table.root).history()
+    assert again.select(F.date_format("timestamp", "yyyy-MM-dd")).first()[0] == f"{H.LOAD_TIME:%Y-%m-%d}"
+
+
 def test_clustering_orders_files_by_provider(spark, odd_dir):
     clustered = H.cluster_table(spark, odd_dir)
     bronze = I.bronze_append(spark, odd_dir)
