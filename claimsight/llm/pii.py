@@ -32,6 +32,9 @@ PRIOR = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.9, "natio
 CONTEXT_GAIN = 0.3
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
+# Numbers that are joined one after the other, and code points of a text that are searched at once.
+RUN = 64
+BLOCK = 2048
 
 
 def _digits(c: Column) -> Column:
@@ -65,35 +68,53 @@ def _with(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _before(values: Column, join, levels: int = 2) -> Column:
+    """For each number of an array, all earlier ones joined, beginning with 0.
+
+    Adding to an array copies it, so runs of RUN numbers are joined by themselves first, and the runs'
+    totals in the same way. The time then grows with the array's size and not with its square.
+    """
+    def scan(start: Column, run: Column) -> Column:
+        return F.aggregate(run, F.array(start), lambda acc, v: F.concat(acc, F.array(join(F.element_at(acc, -1), v))))
+
+    def by_runs(runs: Column) -> Column:
+        totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), join))
+        one = lambda before: F.transform(runs, lambda run, i: F.slice(scan(before[i], run), 1, F.size(run)))
+        return F.flatten(_with(_before(totals, join, levels - 1), one))
+
+    def cut(numbers: Column) -> Column:
+        last = F.floor((F.size(numbers) - 1) / RUN).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(numbers, i * RUN + 1, RUN))
+
+    return _with(_with(values, cut), by_runs) if levels else scan(F.lit(0), values)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """The kind's confirmed spans. Positions follow from the lengths of matches and of the text
     between them."""
-    pattern = PATTERNS[kind]
     near = rf"(?i)(?<![a-z])(?:{CONTEXT[kind]})"
 
     def place(found: Column) -> Column:
         hits, gaps = found["hits"], found["gaps"]
 
-        def step(acc: Column, i: Column) -> Column:
-            start = acc["at"] + F.length(gaps[i])
-            end = start + F.length(hits[i])
+        def span(hit: Column, i: Column, before: Column) -> Column:
+            start = before[i] + F.length(gaps[i])
             around = F.concat_ws(" ", F.right(gaps[i], F.lit(CONTEXT_CHARS)),
                                  F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)))
             score = F.least(F.lit(1.0), F.lit(PRIOR[kind]) + F.when(around.rlike(near), CONTEXT_GAIN).otherwise(0.0))
-            span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
-                            hits[i].alias("text"), score.alias("score"))
-            keep = _confirmed(kind, hits[i]) & (score >= MIN_SCORE)
-            return F.struct(end.alias("at"), F.when(keep, F.concat(acc["spans"], F.array(span)))
-                            .otherwise(acc["spans"]).alias("spans"))
+            return F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), F.lit(kind).alias("kind"),
+                            hit.alias("text"), score.alias("score"))
 
-        start = F.struct(F.lit(0).alias("at"), _NO_SPANS().alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda acc: acc["spans"])
+        lengths = F.transform(hits, lambda hit, i: F.length(gaps[i]) + F.length(hit))
+        spans = _with(_before(lengths, lambda a, b: a + b),
+                      lambda before: F.transform(hits, lambda hit, i: span(hit, i, before)))
+        return F.filter(spans, lambda s: _confirmed(kind, s["text"]) & (s["score"] >= MIN_SCORE))
 
     def cut(hits: Column) -> Column:
-        found = F.struct(hits.alias("hits"), F.split(text, pattern, -1).alias("gaps"))
+        found = F.struct(hits.alias("hits"), F.split(text, PATTERNS[kind], -1).alias("gaps"))
         return F.when(F.size(hits) > 0, _with(found, place)).otherwise(_NO_SPANS())
 
-    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), cut)
+    return _with(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), cut)
 
 
 def _NO_SPANS() -> Column:
@@ -118,14 +139,30 @@ def find(docs: DataFrame, text: str = "text", output: str = "pii") -> DataFrame:
     return docs.withColumn(output, F.when(F.length(value) > 0, F.array_sort(found, by_place)).otherwise(_NO_SPANS()))
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end`` of a text cut into blocks of BLOCK."""
+    first, last = (F.floor(x / BLOCK).cast("int") for x in (start, end))
+    at = lambda i: F.coalesce(F.get(blocks, i), F.lit(""))
+    skipped = start - first * BLOCK
+    apart = F.concat(F.substring(at(first), skipped + 1, F.lit(BLOCK)),
+                     F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+                     F.substring(at(last), F.lit(1), end - last * BLOCK))
+    return F.when(first == last, F.substring(at(first), skipped + 1, end - start)).otherwise(apart)
+
+
 def mask(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
-    def step(acc: Column, s: Column) -> Column:
-        piece = F.concat(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= acc["at"], F.concat(acc["out"], F.array(piece)))
-                        .otherwise(acc["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    """The text with each span replaced by its kind in angle brackets; overlapping spans become one.
+
+    Spans are in order of their start. The text is cut into blocks once, since finding a place in it
+    takes longer the further back it lies.
+    """
+    def replace(found: Column) -> Column:
+        blocks, reach = found["blocks"], found["reach"]
+        piece = lambda s, i: F.when(s["start"] >= reach[i], F.concat(
+            _between(blocks, reach[i], s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), _between(blocks, end, F.length(text)))
+
+    found = F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0)).alias("blocks"),
+                     _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)).alias("reach"))
+    return F.when(F.size(spans) > 0, _with(found, replace)).otherwise(text)

@@ -68,6 +68,15 @@ def test_mask_joins_overlaps_and_keeps_the_rest(spark):
     assert masked[0].startswith("to <email> or ") and masked[0].endswith(", ok") and "4111" not in masked[0]
 
 
+def test_many_matches_in_one_text(spark):
+    # 100,000 made-up addresses; every seventh text between them is longer than a block.
+    parts = [f"u{i}@example.org" + (" é\U0001F600" * 900 if i % 14_000 == 7 else " ") for i in range(100_000)]
+    docs = spark.createDataFrame([("".join(parts),)], "text string")
+    row = pii.find(docs).withColumn("masked", pii.mask(F.col("text"), F.col("pii"))).first()
+    assert [f"{s.kind}:{s.start}:{s.end}" for s in row.pii] == spans(row.text)
+    assert row.masked == re.sub(r"u\d+@example.org", "<email>", row.text)
+
+
 def test_tables(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     rows = jobs.personal_data(spark, small_dir).collect()
