@@ -75,14 +75,15 @@ def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_segments(bits: int):
-    """Counts of words and pairs per segment, packed: 32 bits of the key and 32 of the count."""
+    """Counts of words and pairs in each segment that some fall into, packed: 32 bits of the key and 32
+    of the count, which is at most a buffer's words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, pairs in _buffered(batches):
             keys, n = np.unique(np.concatenate([mix(words), pairs]), return_counts=True)
             segment, rest = _split(keys, bits)
-            edges = np.searchsorted(segment, np.arange((1 << bits) + 1))
-            cut = lambda x: [x[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_pydict({"segment": np.arange(1 << bits), "keys": cut(rest), "counts": cut(n.astype(np.uint32))})
+            found, starts = np.unique(segment, return_index=True)
+            cut = lambda x: [x[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(x)])]
+            yield pa.RecordBatch.from_pydict({"segment": found, "keys": cut(rest), "counts": cut(n.astype(np.uint32))})
 
     return count
 
@@ -284,7 +285,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", output: str = "flue
     exact = None
     if model.vocabulary <= MOST_BROADCAST_WORDS:
         table = model.counts.toArrow()
-        words, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(np.uint32)
+        words, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
         order = np.argsort(words)
         exact = words[order], n[order]
     if model.filter.data is not None:

@@ -3,9 +3,10 @@
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import floor, log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimsight.llm import jobs, language_model
@@ -73,6 +74,36 @@ def test_filter_grows_and_scores_alike_broadcast_or_in_segments(spark, monkeypat
         assert all(apart[i] == pytest.approx(whole[i], rel=1e-9) for i in whole)
 
 
+def about(n):
+    """A count as the filter gives it back: the middle of its level."""
+    level = 1 + floor(log(n) / log(1.5)) if n else 0
+    return 1.5 ** (level - 1) * 1.25 if level > 1 else level
+
+
+def test_scores_follow_from_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_PAIRS", 1000)
+    monkeypatch.setattr(language_model, "BITS_PER_WORD", 3000)  # so that no entry is found by chance
+    texts = [*TEXTS, *(" ".join(f"w{i * j % 90}" for j in range(30)) for i in range(60))]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "the w1 w2 new w1"]], "text string")
+    rows = language_model.score(docs, language_model.learn(docs.where("text is null or text not like '%new%'"))).collect()
+    split = lambda t: [None, *words(t)]
+    single = Counter(w for t in texts for w in words(t))
+    pairs = Counter(p for t in texts for p in zip(split(t), split(t)[1:]))
+    unseen = single.total() + len(single) + 1
+    for r in rows:
+        want = 0
+        for a, b in zip(split(r.text), split(r.text)[1:]):
+            both = min(about(pairs[a, b]), about(single[a]), about(single[b]))
+            want += log10((both + 2 * (about(single[b]) + 1) / unseen) / (about(single[a]) + 2))
+        assert r.fluency.score == pytest.approx(want, rel=1e-9)
+
+
+def test_only_segments_that_occur_are_written():
+    batch = pa.RecordBatch.from_pydict({"text": [b"the cat sat down"]})
+    found = [x for b in language_model._count_segments(16)(iter([batch])) for x in b["segment"].to_pylist()]
+    assert len(found) <= 10 and len(set(found)) == len(found)
+
+
 def test_tables(spark, small_dir):
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     out = {d for d in texts if zlib.crc32(str(d).encode()) % 7 == 2}
