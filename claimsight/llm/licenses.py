@@ -29,9 +29,13 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
     ("GPL-2.0", _GNU.format("General Public License", "2")),
     ("GPL-3.0", _GNU.format("General Public License", "3")),
     ("LGPL-2.0", _GNU.format("Library General Public License", "2")),
@@ -48,7 +52,12 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
+# Licences that are the text of another one with a clause added: the clause's notice after the other's
+# makes both one notice.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
 # What names a licence and its version. A notice that has such words is only found together with them.
 NAMES = ["apache", "license 2 0", "gnu general", "library general", "lesser general", "affero general", "version 2",
          "version 2 1", "version 3", "mozilla public", "v 2 0"]
@@ -131,7 +140,12 @@ class Scanner:
         for share, _, _, _, start, end, name in sorted(hits):
             if all(end <= k["start"] or start >= k["end"] for k in kept):
                 kept.append({"license": name, "start": start, "end": end, "contained": -share})
-        return sorted(kept, key=lambda k: k["start"])
+        found: list[dict] = []
+        for k in sorted(kept, key=lambda k: k["start"]):
+            if found and found[-1]["license"] == EXTENDS.get(k["license"]):
+                k = {**k, "start": found[-1]["start"], "contained": min(k["contained"], found.pop()["contained"])}
+            found.append(k)
+        return found
 
     def _hits(self, shingles: np.ndarray, first: int) -> set[tuple]:
         """Notices in a piece of a text that begins at ``first``; those to prefer sort first."""
@@ -173,7 +187,8 @@ def find(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text: str =
     """Add ``output``: the licence notices in each whole text, by place.
 
     Each has the licence, the range of words (letters and digits; from 0, end exclusive) and the share
-    of the notice's shingles found there, at least 0.8 and with the words that name the licence. Notices
+    of the notice's shingles found there, at least 0.8 and with the words that name the licence. A licence
+    that adds a clause to another is one notice, from the other's to the clause. Notices
     of fewer than five words are never found. NULL and empty texts have none.
     """
     small_batches(docs.sparkSession)

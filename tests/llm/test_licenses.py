@@ -41,6 +41,19 @@ def test_related_licences_are_told_apart(spark):
         assert [x.license for x in r.licenses] == r.expected, r.text
 
 
+def test_added_clause_makes_another_licence(spark):
+    two = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+           "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice.")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
+    docs = spark.createDataFrame([(two, ["BSD-2-Clause"]), (f"{two} {third}", ["BSD-3-Clause"]),
+                                  (f"{two} And: {two} {third}", ["BSD-2-Clause", "BSD-3-Clause"])], "text string, expected array<string>")
+    for r in licenses.find(docs).collect():
+        assert [x.license for x in r.licenses] == r.expected
+        assert r.licenses[0].start == 0
+
+
 def test_notices_with_added_words_are_found_wherever_they_stand(spark):
     rows = []
     for name, notice in licenses.NOTICES:
