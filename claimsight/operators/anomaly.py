@@ -65,13 +65,16 @@ def claim_price_outliers(silver: DataFrame, factor: float = PRICE_FACTOR) -> Dat
 
     The claim-level view of the detector: each row carries the learned median, the code's claim
     count and the claim's price ratio, so an analyst can see which single claims drive a score.
+    The median is 0 where most of a code's amounts round to 0.00; every claim that bills more is then
+    an outlier, and its ratio is NULL.
     """
     prices = learned_prices(silver)
-    ratio = F.col("billed_amount").cast("double") / F.col("median_price")
+    ratio = F.try_divide(F.col("billed_amount").cast("double"), F.col("median_price"))
+    above_zero = (F.col("median_price") == 0) & (F.col("billed_amount") > 0)
     return (silver.where(F.col("billed_amount").isNotNull())
             .join(prices, "procedure_code")
             .withColumn("price_ratio", ratio)
-            .where(F.col("price_ratio") > factor)
+            .where((F.col("price_ratio") > factor) | above_zero)
             .select("claim_id", "provider_id", "procedure_code", "billed_amount", "submitted_at",
                     "median_price", "code_claims", "price_ratio"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from claimsight.operators import anomaly, generator
+from claimsight.operators.silver import silver_claims
 from claimsight.plans import modeling as M
 
 
@@ -115,3 +116,13 @@ def test_rare_procedures_are_judged_too(spark):
     claims = spark.createDataFrame(rows, "claim_id string, provider_id string, patient_id string, procedure_code string, "
                                          "procedure_desc string, billed_amount double, submitted_at string")
     assert [r.claim_id for r in anomaly.claim_price_outliers(claims).collect()] == ["c0"]
+
+
+def test_procedures_whose_median_price_rounds_to_zero(spark):
+    # Made-up claims: amounts of 0.004 are valid, but are stored as 0.00.
+    rows = [(f"{code}-{i}", "p", "m", code, "d", amount, "2026-07-02")
+            for code, amounts in (("00001", [0.004]), ("00002", [0.004, 0.004, 5.0])) for i, amount in enumerate(amounts)]
+    claims = spark.createDataFrame(rows, "claim_id string, provider_id string, patient_id string, procedure_code string, "
+                                         "procedure_desc string, billed_amount double, submitted_at string")
+    claims = claims.transform(silver_claims)
+    assert [(r.claim_id, r.median_price, r.price_ratio) for r in anomaly.claim_price_outliers(claims).collect()] == [("00002-2", 0.0, None)]
