@@ -1,7 +1,7 @@
 """Near-duplicate embeddings against the cosines of all pairs."""
 
 import numpy as np
-from test_near_duplicates import smallest
+from llm.test_near_duplicates import smallest
 
 from claimsight.llm import embeddings, jobs
 
