@@ -46,6 +46,23 @@ def test_only_changed_providers_are_written(spark):
     assert as_counter(facts.fact().collect()) == as_counter(rebuilt.collect())
 
 
+def test_a_merge_reads_the_stored_claims_once(spark, monkeypatch):
+    table = lambda rows: spark.createDataFrame(rows, RAW_CLAIM_SCHEMA)
+    store = incremental.ClaimStore(spark, f"{new_workdir(spark, 'once')}/claims")
+    store.build(table(CLAIMS))
+    read, rows = spark.sparkContext.accumulator(0), store._rows
+    counted = F.udf(lambda _: read.add(1) or True, "boolean").asNondeterministic()
+    newer = [(*c[:5], c[5] + 1, "2026-08-01T00:00:00") for c in CLAIMS]
+    for limit in (incremental.BROADCAST_ROW_LIMIT, 0):
+        monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", limit)
+        monkeypatch.setattr(store, "_rows", lambda *where: rows(*where).where(counted("claim_id")))
+        before, stored = read.value, rows().count()
+        assert store.merge(table(newer)).count() == (len(CLAIMS) if limit else 0)
+        assert read.value - before == stored
+        monkeypatch.setattr(store, "_rows", rows)
+    assert as_counter(store.latest().collect()) == as_counter(table(newer).collect())
+
+
 def test_live_alerts_in_any_batches(spark, odd_dir):
     """Alerts, Silver and fact equal a build over everything; a failed and a repeated batch change nothing."""
     raw, topic = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("claim_events", "claim_messages"))
