@@ -22,6 +22,8 @@ BRONZE, LATEST, CLAIMS, QUARANTINE = "claims_submitted", "latest_deliveries", "s
 PROVIDERS, FACT, SERVED, MART = "dim_providers", "fct_provider_daily_billing", "serving_provider_daily_billing", "mart_fraud_signals"
 # How many Bronze rows the latest deliveries were taken from.
 COVERED = "claimsight.bronze_rows"
+# Ids are hexadecimal text, which Spark's default compression hardly shrinks and this one halves.
+STORED = {"compression": "zstd"}
 
 
 class StandingTables:
@@ -43,7 +45,7 @@ class StandingTables:
     def stage(self, table: str, rows: DataFrame) -> str:
         """Write a table's next state beside the present one, which stays in force."""
         folder = f"{self.location}/{table}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.options(**STORED).parquet(folder)
         return folder
 
     def switch(self, table: str, folder: str) -> None:
@@ -83,7 +85,7 @@ class StandingTables:
         its claims are then in Bronze twice, which changes no other table.
         """
         before = self.read(BRONZE).count() if self.exists(BRONZE) else 0
-        added = append_bronze(raw, self.name(BRONZE))
+        added = append_bronze(raw, self.name(BRONZE), options=STORED)
         clean = self._latest(raw, before, added).transform(silver.valid_claims).transform(silver.normalize_claims)
         self.replace(QUARANTINE, clean.where("submitted_at is null"))
         claims = self.replace(CLAIMS, clean.where("submitted_at is not null"))

@@ -39,6 +39,7 @@ def test_two_days_equal_a_build_of_both(spark, days):
     assert as_counter(tables.read(S.MART).drop("was_billing_spike").collect()) == as_counter(built_at_once(both).collect())
     assert all(r.was_billing_spike == known.get((r.provider_id, r.claim_date)) for r in mart)
     assert tables.read(S.BRONZE).count() == both.count()
+    assert all(".zstd." in f for t in (S.BRONZE, S.LATEST, S.CLAIMS) for f in tables.read(t).inputFiles())
     untimed = silver.silver_claims(both).where("submitted_at is null")
     assert as_counter(tables.read(S.QUARANTINE).collect()) == as_counter(untimed.collect()) and untimed.count() > 0
     # Whoever began to read before the second run still has the first day's mart.
