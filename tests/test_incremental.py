@@ -63,6 +63,26 @@ def test_a_merge_reads_the_stored_claims_once(spark, monkeypatch):
     assert as_counter(store.latest().collect()) == as_counter(table(newer).collect())
 
 
+def test_claims_delivered_once_are_not_moved(spark, monkeypatch):
+    """Only claims that may have several deliveries are compared when a store is built or read, NULL ids included."""
+    table = lambda rows: spark.createDataFrame(rows, RAW_CLAIM_SCHEMA)
+    # Made-up claims, some of which are delivered again.
+    rows = [(f"c{i}", "m", "p", "99213", "Visit", 10.0, "2026-07-01T08:00:00") for i in range(4000)]
+    again = [(*r[:5], 20.0, "2026-07-02T08:00:00") for r in rows[::100]] + [(None, *rows[0][1:])] * 3
+    batch = [(*r[:5], 30.0, "2026-07-03T08:00:00") for r in rows[::50]] + [("new", *rows[0][1:]), (None, *rows[0][1:5], 5.0, "2026-07-04")]
+    moved = []
+    monkeypatch.setattr(incremental, "dedup_latest", lambda df: moved.append(df.count()) or silver.dedup_latest(df))
+    monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", 0)
+    store = incremental.ClaimStore(spark, f"{new_workdir(spark, 'moved')}/claims")
+    store.build(table(rows + again))
+    assert 2 * 40 + 3 <= moved[0] < 400
+    assert as_counter(store.latest().collect()) == as_counter(silver.dedup_latest(table(rows + again)).collect())
+    store.merge(table(batch))
+    moved.clear()
+    assert as_counter(store.latest().collect()) == as_counter(silver.dedup_latest(table(rows + again + batch)).collect())
+    assert sum(moved) < 40
+
+
 def test_live_alerts_in_any_batches(spark, odd_dir):
     """Alerts, Silver and fact equal a build over everything; a failed and a repeated batch change nothing."""
     raw, topic = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("claim_events", "claim_messages"))
