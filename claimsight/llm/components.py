@@ -47,4 +47,4 @@ def connected_components(edges: DataFrame, known: DataFrame | None = None) -> Da
         edges = _renamed(edges, joined)
         discard(*earlier)
         salt += 1
-    return found
+    return found if salt else stored(found)

@@ -2,9 +2,13 @@
 
 Equal texts form a class, and only classes are compared, so exact copies cost nothing. Classes that
 share a band of MinHash values are candidates. In every such bucket all classes are first compared with
-one of them, the pivot. Further pivots are taken from what that leaves unconnected, more in each round, until
-the rest of the bucket is one group. This tests every pair in a bucket that could join two groups, without
-listing the pairs inside a group of near copies.
+one of them, the pivot, which connects most of a group of near copies. Buckets that this leaves in
+several parts are merged into groups around their largest part. In small groups all pairs of parts are compared.
+
+Large groups mostly hold texts made from one other text, and what two of them share beyond it is rare. So each
+set is reduced to its differences from a centre, the shingles that most of the group has. Two sets can only be
+similar if their differences overlap enough, which makes them share one of their rarest differences; only such
+pairs are compared. Any centre gives the same links, a good one just gives fewer pairs.
 
 An odd sketch folds a text's MinHash values into a small bitmap by flipping a bit for each. The bits
 in which two sketches differ estimate how many values differ, most precisely for similar texts.
@@ -28,8 +32,10 @@ BANDS, BAND_VALUES = 32, 6
 SKETCH_BITS = 512
 # Standard deviations below the threshold's expected sketch distance at which a pair is still checked.
 MARGIN = 5
-# How many times more pivots a bucket gets in each round.
-PIVOT_GROWTH = 8
+# Largest group in which all pairs are compared.
+SMALL_GROUP = 32
+# Sets from which a large group's centre is taken.
+CENTRE_SETS = 31
 
 _SEEDS = np.random.default_rng(11).integers(0, 1 << 32, (2, BANDS * BAND_VALUES, 1), dtype=np.uint32)
 _SEEDS[1] |= np.uint32(1)
@@ -128,72 +134,134 @@ def _may_match(a: Column, b: Column, percent: int) -> Column:
             & (_differ(a["sketch"], b["sketch"]) <= _most_differing(percent)))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, shingle: int, percent: int) -> DataFrame:
-    """Those pairs of classes (a, b) whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets_of(wanted: DataFrame, docs: DataFrame, text: str, shingle: int) -> DataFrame:
+    """The full sets (node, found) of some classes (node)."""
     texts = docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("text"))
     # Copies of a text are dropped before texts are dealt out by class.
     if wanted.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
         texts = texts.join(F.broadcast(wanted), "node").dropDuplicates(["node"])
     else:
         texts = texts.dropDuplicates(["node"]).join(wanted, "node")
-    sets = stored(texts.select("node", _hashed(shingle)("text").alias("found")))
+    return stored(texts.select("node", _hashed(shingle)("text").alias("found")))
+
+
+def _confirmed(pairs: DataFrame, sets_of, percent: int, sets: DataFrame | None = None) -> DataFrame:
+    """Those pairs of classes (a, b) whose full sets are similar enough. ``sets`` may already hold these."""
+    known = sets is not None
+    sets = sets if known else sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = stored(pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
                    .where(_similar(percent)("_a", "_b")).select("a", "b"))
-    discard(sets)
+    if not known:
+        discard(sets)
     return links
 
 
-def _pivots(members: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """Up to ``most`` classes of each bucket (pivot, pivot_part), and the members (bucket, node, part) of the
-    buckets that have more than one part.
+def _centre(samples: pa.Array) -> pa.Array:
+    """The shingles that several of some sets have, and in how many of them each is."""
+    out = []
+    for sample in samples:
+        found, counts = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in sample.values]), return_counts=True)
+        several = counts > min(1, len(sample) - 1)
+        out.append({"shingles": found[several].tobytes(), "counts": counts[several].astype(np.uint8).tobytes()})
+    return pa.array(out, pa.struct([("shingles", pa.binary()), ("counts", pa.binary())]))
+
+
+def _differences(sets: pa.Array, shingles: pa.Array, counts: pa.Array, samples: pa.Array) -> pa.Array:
+    """The shingles that a set or the centre has alone, those first that few of the sampled sets differ in.
+
+    The centre has what more than half of the samples have. The order is the same for all sets of a group."""
+    out = []
+    for found, common, count, n in zip(sets, shingles, counts, samples.to_numpy()):
+        found, common = (np.frombuffer(x.as_buffer(), np.uint64) for x in (found, common))
+        count = np.frombuffer(count.as_buffer(), np.uint8).astype(np.int64)
+        central = 2 * count > n
+        different = np.setxor1d(found, common[central], assume_unique=True)
+        support = np.zeros(len(different), np.int64)
+        _, here, there = np.intersect1d(different, common, assume_unique=True, return_indices=True)
+        support[here] = np.where(central, n - count, count)[there]
+        # A central shingle is missing in some texts of a large group even if no sample lacks it.
+        support[here] += central[there]
+        out.append(different[np.lexsort((different, support))].view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
 
-    If no more than ``most`` classes lie outside a bucket's largest part, they are taken, which finishes the bucket.
-    Otherwise any are: most come from the largest part and connect to it whatever is linked with many of its
-    members. Those with the most company in all their buckets go first, as the text that others were made from has."""
-    sizes = members.groupBy("bucket", "part").count()
-    largest = (sizes.groupBy("bucket").agg(F.sum("count").alias("all"), F.max(F.struct("count", "part")).alias("largest"))
-               .where(F.col("largest.count") < F.col("all")))
-    members = members.join(largest, "bucket")
-    few = F.col("all") - F.col("largest.count") <= most
-    share = F.when(few, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(most)))
-    pivots = (members.where(~few | (F.col("part") != F.col("largest.part"))).groupBy("bucket", share.alias("share"))
-              .agg(F.max(F.struct("company", "node", "part")).alias("m")).select("bucket", F.col("m.node").alias("pivot"), F.col("m.part").alias("pivot_part")))
-    return stored(pivots), members.select("bucket", "node", "company", "part")
 
+def _pivots(members: DataFrame) -> DataFrame:
+    """One class of each bucket (bucket, pivot): the one with the most company in all its buckets, as the text that
+    others were made from has."""
+    return members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
 
-def _parts(classes: DataFrame, percent: int, confirm) -> DataFrame:
-    """The component of every class that is linked with another.
 
-    A class that was compared with all others of a bucket is done there. A bucket is finished once all
-    members that aren't done belong to one component."""
+def _open_groups(members: DataFrame) -> DataFrame:
+    """The members (home, node, part, company) of buckets with several parts beside the pivot, merged by the largest part.
+
+    Pivots stay in their groups, where they are often the set closest to the centre."""
+    homes = (members.where("node <> pivot").groupBy("bucket", "part").count().groupBy("bucket")
+             .agg(F.max(F.struct("count", "part"))["part"].alias("home"), F.count(F.lit(1)).alias("parts")).where("parts > 1"))
+    return stored(members.join(homes, "bucket").select("home", "node", "part", "company").distinct())
+
+
+def _large_group_links(groups: DataFrame, sets_of, likely, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables of links (a, b) that together connect whatever is linked in these groups.
+
+    Let d be the number of a set's differences from the centre, n its size, and its excess (100 + percent) * d -
+    (100 - percent) * n. Two sets are similar enough exactly if 2 * (100 + percent) times the number of differences that
+    they share is at least the sum of their excesses. So the set with the least excess is linked with every set for
+    which that sum isn't positive. All others share differences with whatever they are linked with, and how many
+    they share at least tells how many of the rarest ones hold one of these.
+    """
+    unit = 2 * (100 + percent)
+    sets = sets_of(groups.select("node").distinct())
+    sample = (groups.groupBy("home", F.pmod(F.xxhash64("node"), F.lit(CENTRE_SETS)))
+              .agg(F.max(F.struct("company", "node"))["node"].alias("node")).select("home", "node"))
+    centres = stored(sample.join(sets, "node").groupBy("home").agg(F.collect_list("found").alias("sets"))
+                     .select("home", F.arrow_udf(_centre, "struct<shingles:binary,counts:binary>")("sets").alias("centre"), F.size("sets").alias("samples")))
+    found = groups.join(sets, "node").join(centres, "home")
+    found = found.select("home", "node", "part", (F.octet_length("found") / 8).cast("long").alias("n"),
+                         F.arrow_udf(_differences, "array<long>")("found", "centre.shingles", "centre.counts", "samples").alias("differences"))
+    reduced = stored(found.withColumn("excess", (100 + percent) * F.size("differences") - (100 - percent) * F.col("n")))
+    first = reduced.groupBy("home").agg(F.min(F.struct("excess", "node", "part")).alias("first"))
+    found = reduced.join(F.broadcast(first), "home")
+    both = F.col("excess") + F.col("first.excess")
+    near = stored(found.where((both <= 0) & (F.col("node") != F.col("first.node"))).select(F.col("node").alias("a"), F.col("first.node").alias("b")))
+    rarest = lambda rows, n, name: rows.select("home", F.col("node").alias(name), F.col("part").alias(f"{name}_part"),
+                                               F.explode(F.slice("differences", F.lit(1), n.cast("int"))).alias("difference"))
+    d = F.size("differences")
+    apart = rarest(found.where((both > 0) & (F.col("part") != F.col("first.part"))), d - F.ceil(both / unit) + 1, "x")
+    others = rarest(found, F.greatest(d - F.floor((F.col("excess") - F.col("first.excess")) / unit), F.lit(0)), "y")
+    pairs = likely(apart.join(others, ["home", "difference"]).where("x_part <> y_part")
+                   .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    links = _confirmed(pairs, sets_of, percent, sets)
+    discard(sets, centres, reduced, pairs)
+    return near, links
+
+
+def _parts(classes: DataFrame, percent: int, sets_of) -> DataFrame:
+    """The component of every class that is linked with another."""
     about = classes.select("node", F.struct("n", "sketch").alias("about"))
+    likely = lambda pairs: stored(pairs.distinct().join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b")
+                                  .where(_may_match(F.col("x"), F.col("y"), percent)).select("a", "b"))
+    pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     bands = classes.select(F.explode("bands").alias("bucket"), "node")
     shared = stored(bands.join(bands.groupBy("bucket").count().where("count > 1"), "bucket"))
-    company = shared.groupBy("node").agg(F.sum("count").alias("company"))
-    members = stored(shared.join(company, "node").select("bucket", "node", "company", F.col("node").alias("part")))
-    discard(shared)
-    parts, most = None, 1
-    while True:
-        pivots, open_members = _pivots(members, most)
-        if pivots.isEmpty():
-            discard(members, pivots)
-            return parts if parts is not None else connected_components(pivots.select(F.col("pivot").alias("a"), F.col("pivot").alias("b")))
-        pairs = (open_members.join(pivots, "bucket").where("part <> pivot_part")
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-                 .join(about.toDF("a", "x"), "a").join(about.toDF("b", "y"), "b").where(_may_match(F.col("x"), F.col("y"), percent)))
-        pairs = stored(pairs.select("a", "b"))
-        links = confirm(pairs)
-        left = open_members.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        if not links.isEmpty():
-            before, parts = parts, connected_components(links, parts)
-            if before is not None:
-                discard(before)
-            left = (left.drop("part").join(parts, "node", "left")
-                    .select("bucket", "node", "company", F.coalesce("component", "node").alias("part")))
-        left = stored(left)
-        discard(members, pivots, pairs, links)
-        members, most = left, most * PIVOT_GROWTH
+    members = stored(shared.join(shared.groupBy("node").agg(F.sum("count").alias("company")), "node").select("bucket", "node", "company"))
+    with_pivots = stored(members.join(_pivots(members), "bucket"))
+    pairs = likely(with_pivots.where("node <> pivot").select(*pair("node", "pivot")))
+    links = _confirmed(pairs, sets_of, percent)
+    parts = connected_components(links)
+    discard(shared, members, pairs, links)
+
+    groups = _open_groups(with_pivots.join(parts, "node", "left")
+                          .select("bucket", "node", "pivot", "company", F.coalesce("component", "node").alias("part")))
+    discard(with_pivots)
+    large = groups.groupBy("home").count().where(F.col("count") > SMALL_GROUP).select("home")
+    small = groups.join(large, "home", "left_anti").select("home", "node", "part")
+    pairs = small.toDF("home", "x", "x_part").join(small.toDF("home", "y", "y_part"), "home").where("x < y and x_part <> y_part").select(*pair("x", "y"))
+    pairs = likely(pairs)
+    links = _confirmed(pairs, sets_of, percent)
+    near, apart = _large_group_links(groups.join(large, "home"), sets_of, likely, percent)
+    all_parts = connected_components(links.union(near).union(apart), parts)
+    discard(groups, near, apart, pairs, links, parts)
+    return all_parts
 
 
 def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -207,7 +275,7 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle: int, percent: int) -
     worded = rows.where("n > 0")
     keys = worded.groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"))
     classes = stored(worded.dropDuplicates(["node"]).select("node", "n", "bands", "sketch"))
-    parts = _parts(classes, percent, lambda pairs: _confirmed(pairs, docs, text, shingle, percent))
+    parts = _parts(classes, percent, lambda wanted: _sets_of(wanted, docs, text, shingle))
     discard(classes)
     least = keys.join(parts, "node").groupBy("component").agg(F.min("key").alias("component_id"))
     groups = (parts.join(least, "component").select("node", "component_id")

@@ -101,3 +101,22 @@ def test_pairs_grow_with_a_group_of_near_copies(spark, monkeypatch):
         least, _ = plain(texts, 2)
         assert {r.doc_id: r.component_id for r in near_duplicates.summary(docs, shingle=2).collect()} == least
         assert sum(counts) < 25 * copies
+
+
+def test_texts_apart_from_a_large_group_are_compared_with_few(spark, monkeypatch):
+    """Many texts were edited too much to be linked with the text they come from, and still resemble all of the group."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    counts, confirm = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *more: counts.append(pairs.count()) or confirm(pairs, *more))
+    texts = {0: " ".join(base)}
+    for d in range(1, 600):
+        rate = rng.uniform(0, 0.12)
+        texts[d] = " ".join(f"x{rng.random()}" if rng.random() < rate else w for w in base)
+    for d in range(600, 620):  # linked with one text that is itself apart
+        texts[d] = texts[d - 300] + " end"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    least, _ = plain(texts, 2)
+    assert sum(d == first for d, first in least.items()) > 100
+    assert {r.doc_id: r.component_id for r in near_duplicates.summary(docs, shingle=2).collect()} == least
+    assert sum(counts) < 20 * len(texts)
