@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from claimsight.functions.joins import split_by_keys
 from claimsight.operators import gold, incremental, silver
 from claimsight.plans import pipeline
 from claimsight.schemas import RAW_CLAIM_SCHEMA
@@ -83,6 +84,36 @@ def test_claims_delivered_once_are_not_moved(spark, monkeypatch):
     assert sum(moved) < 40
 
 
+def test_a_merge_moves_its_batch_once(spark, monkeypatch):
+    """New deliveries meet the stored ones in one shuffle, and the changes that follow need none."""
+    table = lambda rows: spark.createDataFrame(rows, RAW_CLAIM_SCHEMA)
+    store = incremental.ClaimStore(spark, f"{new_workdir(spark, 'moved-once')}/claims")
+    invalid = ("x", "m", None, "99213", "Visit", 10.0, "2026-07-01T08:00:00")
+    store.build(table([*CLAIMS, invalid]))
+    plans, changes = [], store._changes
+    monkeypatch.setattr(incremental, "dedup_latest", lambda df: plans.append("Exchange") or silver.dedup_latest(df))
+    monkeypatch.setattr(store, "_changes", lambda df: plans.append(
+        changes(df)._jdf.queryExecution().executedPlan().toString()) or changes(df))
+    # Made-up deliveries: twice, with a new provider, invalid, valid at last, new, and trimmed to the same Silver row.
+    later = "2026-08-01T00:00:00"
+    batch = [("c0", "m", "p9", *CLAIMS[0][3:6], later), (*CLAIMS[0][:6], "2026-07-31T00:00:00"), (*CLAIMS[1][:5], -1.0, later),
+             ("x", "m", "p1", *invalid[3:]), ("new", "m", "p2", *invalid[3:]), ("c3", "m ", *CLAIMS[3][2:]), ("y", *invalid[1:])]
+    found = store.merge(table(batch))
+    assert as_counter(found.collect()) == as_counter(spark.createDataFrame(
+        [("c0", "p0", "p9"), ("c1", "p1", None), ("x", None, "p1"), ("new", None, "p2")], incremental.CHANGES).collect())
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    monkeypatch.undo()
+    assert as_counter(store.silver().collect()) == as_counter(silver.silver_claims(table([*CLAIMS, invalid, *batch])).collect())
+
+
+def test_few_rows_without_a_match_are_taken_for_possible_ones(spark):
+    rows, keys = spark.range(40_000).selectExpr("cast(id as string) as key"), spark.range(10_000).selectExpr("xxhash64(cast(id as string)) as hash")
+    possible, others = split_by_keys(rows, "key", keys, 10_000)
+    taken = {int(r.key) for r in possible.collect()}
+    assert set(range(10_000)) <= taken and len(taken) < 10_000 + 30_000 // 15
+    assert {int(r.key) for r in others.collect()} == set(range(40_000)) - taken
+
+
 def test_live_alerts_in_any_batches(spark, odd_dir):
     """Alerts, Silver and fact equal a build over everything; a failed and a repeated batch change nothing."""
     raw, topic = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("claim_events", "claim_messages"))
